@@ -37,6 +37,7 @@ def pick_survivors(df: DataFrame, key: Sequence[str], order: Order, carry: Seque
     ``order`` lists ``(column, "asc" | "desc")``; it must end in a unique column so
     the survivor is fully determined.  Order columns should not be NULL.
     """
+    carry = [c for c in dict.fromkeys(carry) if c not in key]
     ranks = [_ascending(df, name, d).alias(f"_o{i}") for i, (name, d) in enumerate(order)]
     payload = [F.col(c).alias(c) for c in carry]
     best = F.min(F.struct(*ranks, *payload)).alias("_best")

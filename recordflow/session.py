@@ -8,16 +8,24 @@ the same tables passes that folder explicitly.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for written tables (``spark.checkpoint.dir``)."""
+    """The cluster's shared folder for written tables (``spark.checkpoint.dir``).
+
+    Only a local session (one machine, ``local[...]`` master) without the setting
+    gets a checkpoint folder of its own; on a cluster the setting is required.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="recordflow-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder that every executor can reach"
