@@ -69,3 +69,26 @@ def load_dictionary(
     result = current.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
     overwrite_table(result, f"{folder}/{table}")
     return spark.read.schema(result.schema).parquet(f"{folder}/{table}")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_SUBMITTED = """WITH e AS (
+  SELECT dictionary, trim(code, ' ') AS code, trim(label, ' ') AS label FROM dictionary_entries),
+g AS (
+  SELECT dictionary, code, list_sort(list_distinct(list(label) FILTER (WHERE label IS NOT NULL))) AS labels,
+         count(*) AS n_entries
+  FROM e GROUP BY dictionary, code)"""
+
+DICTIONARY_CONFLICTS_SQL = f"""{_SUBMITTED}
+SELECT dictionary, code, labels, n_entries,
+       CASE dictionary WHEN 'class' THEN EXISTS (SELECT 1 FROM class_dict d WHERE d.class_code = g.code)
+                       ELSE EXISTS (SELECT 1 FROM subject_dict d WHERE d.subject_code = g.code) END AS in_dictionary
+FROM g WHERE dictionary IN ('class', 'subject') AND len(labels) >= 2"""
+
+LOAD_DICTIONARY_SQL = f"""{_SUBMITTED}
+SELECT class_code AS code, class_name AS label, FALSE AS is_new FROM class_dict
+UNION ALL
+SELECT code, labels[1], TRUE FROM g
+WHERE dictionary = 'class' AND len(labels) = 1
+  AND NOT EXISTS (SELECT 1 FROM class_dict d WHERE d.class_code = g.code)"""

@@ -147,7 +147,7 @@ def students_without_grades(spark: SparkSession, root: str, school_year: str = D
 # ---------------------------------------------------------------- reference SQL
 
 
-def _documents_sql(students: str, grades: str, year_filter: str) -> str:
+def documents_sql(students: str, grades: str, year_filter: str) -> str:
     return f"""WITH g AS (
   SELECT sg.student_id, sg.school_year,
          list({{'subject': sd.subject_name, 'grade': sg.grade, 'label': gs.grade_label}}
@@ -165,9 +165,9 @@ FROM g JOIN {students} s ON s.student_id = g.student_id
 LEFT JOIN class_dict c ON c.class_code = s.class_code"""
 
 
-SCHOOL_YEAR_DOCUMENTS_SQL = _documents_sql("stored_students", "stored_grades", f"sg.school_year = '{DEFAULT_YEAR}'")
+SCHOOL_YEAR_DOCUMENTS_SQL = documents_sql("stored_students", "stored_grades", f"sg.school_year = '{DEFAULT_YEAR}'")
 
-ALL_YEAR_DOCUMENTS_SQL = _documents_sql("stored_students", "stored_grades", "TRUE")
+ALL_YEAR_DOCUMENTS_SQL = documents_sql("stored_students", "stored_grades", "TRUE")
 
 WRITE_DOCUMENTS_SQL = f"SELECT document FROM ({SCHOOL_YEAR_DOCUMENTS_SQL})"
 
@@ -194,33 +194,3 @@ FROM stored_students s
 WHERE NOT EXISTS (SELECT 1 FROM stored_grades g
                   WHERE g.student_id = s.student_id AND g.school_year = '{DEFAULT_YEAR}')"""
 
-
-# ---------------------------------------------------------------- after loads
-
-
-def documents_after_load(
-    spark: SparkSession, root: str, school_year: str = DEFAULT_YEAR, folder: str | None = None
-) -> DataFrame:
-    """Load every delivery, write the targets, then make one year's documents from them."""
-    from recordflow.plans.load import STUDENTS, GRADES, load_every_delivery, open_store
-
-    store = open_store(spark, root, folder, "documents_after_load")
-    load_every_delivery(store)
-    grades = filter_school_year_df(store.target(GRADES), school_year)
-    return _documents(store.tables, store.target(STUDENTS), grades)
-
-
-def documents_changed_by_batch(
-    spark: SparkSession, root: str, batch_id: str | None = None, folder: str | None = None
-) -> DataFrame:
-    """Load one delivery, then regenerate only the documents of pupil-years it gave a new grade."""
-    from recordflow.plans.load import STUDENTS, GRADES, first_batch, load_delivery, open_store
-
-    store = open_store(spark, root, folder, "documents_changed")
-    batch_id = batch_id or first_batch(spark, root)
-    load_delivery(store, batch_id)
-    changed = (
-        store.added(GRADES).where(F.col("batch_id") == F.lit(batch_id)).select("student_id", "school_year").distinct()
-    )
-    grades = store.target(GRADES).join(changed, ["student_id", "school_year"], "left_semi")
-    return _documents(store.tables, store.target(STUDENTS), grades)

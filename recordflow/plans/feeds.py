@@ -219,8 +219,20 @@ def _sql_errors(cases: list[str]) -> str:
     )
 
 
-# Parsed, typed and checked lines of both feeds, and the surviving marks.
-CHECKED_LINES_SQL = f"""{_sql_parsed('s', 'student_lines', STUDENTS.field_names)},
+# How a grade's pupil becomes known, as a condition on grade line ``t``.
+SQL_PARENT_SAME_DELIVERY = "s.batch_id = t.batch_id"
+SQL_PARENT_BY_BATCH_ORDER = "s.batch_id <= t.batch_id"
+SQL_PARENT_BY_ARRIVAL = "s.received_at <= t.received_at"
+
+
+def checked_lines_sql(group: str = "batch_id", parent: str = SQL_PARENT_SAME_DELIVERY) -> str:
+    """CTEs of parsed, typed and checked lines of both feeds and their survivor marks.
+
+    ``group`` names the delivery columns that de-duplication works within;
+    ``parent`` is the condition under which a valid pupil line ``s`` makes grade
+    line ``t``'s pupil known (besides being stored).
+    """
+    return f"""{_sql_parsed('s', 'student_lines', STUDENTS.field_names)},
 s_typed AS (
   SELECT *, {_sql_id('raw_student_id')} AS student_id, raw_full_name AS full_name,
          raw_class_code AS class_code, {_sql_date('raw_birth_date')} AS birth_date
@@ -238,7 +250,7 @@ s_checked AS (
   ])} AS errors
   FROM s_typed t),
 s_marked AS (
-  SELECT *, row_number() OVER (PARTITION BY batch_id, student_id
+  SELECT *, row_number() OVER (PARTITION BY {group}, student_id
                                ORDER BY full_name, class_code, birth_date, line_id) = 1 AS is_survivor
   FROM s_checked WHERE len(errors) = 0),
 {_sql_parsed('g', 'grade_lines', GRADES.field_names)},
@@ -252,7 +264,7 @@ g_checked AS (
       f"CASE WHEN raw_student_id IS NULL THEN {_sql_err('REQUIRED', 'student_id')} "
       f"WHEN student_id IS NULL THEN {_sql_err('BAD_FORMAT', 'student_id')} "
       f"WHEN NOT (EXISTS (SELECT 1 FROM stored_students p WHERE p.student_id = t.student_id) "
-      f"OR EXISTS (SELECT 1 FROM s_checked s WHERE len(s.errors) = 0 AND s.batch_id = t.batch_id "
+      f"OR EXISTS (SELECT 1 FROM s_checked s WHERE len(s.errors) = 0 AND {parent} "
       f"AND s.student_id = t.student_id)) THEN {_sql_err('UNKNOWN_PARENT', 'student_id')} END",
       f"CASE WHEN raw_school_year IS NULL THEN {_sql_err('REQUIRED', 'school_year')} "
       f"WHEN NOT EXISTS (SELECT 1 FROM year_dict d WHERE d.school_year = t.school_year) "
@@ -268,6 +280,10 @@ g_checked AS (
   ])} AS errors
   FROM g_typed t),
 g_marked AS (
-  SELECT *, row_number() OVER (PARTITION BY batch_id, student_id, school_year, subject_code
+  SELECT *, row_number() OVER (PARTITION BY {group}, student_id, school_year, subject_code
                                ORDER BY graded_on DESC, grade DESC, line_id) = 1 AS is_survivor
   FROM g_checked WHERE len(errors) = 0)"""
+
+
+# Checked lines of every delivery, each judged on its own.
+CHECKED_LINES_SQL = checked_lines_sql()

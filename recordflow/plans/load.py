@@ -29,6 +29,8 @@ from recordflow.operators.dedupe import Order, pick_survivors
 from recordflow.operators.validate import error
 from recordflow.plans.feeds import (
     GRADES,
+    SQL_PARENT_BY_BATCH_ORDER,
+    checked_lines_sql,
     STUDENTS,
     Feed,
     ParentCheck,
@@ -379,3 +381,95 @@ def load_target(spark: SparkSession, root: str, batch_id: str | None = None, fol
     store = open_store(spark, root, folder, "load_grades")
     load_delivery(store, batch_id or first_batch(spark, root))
     return store.target(GRADES).select(*GRADES.field_names, "batch_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+
+def status_sql(first_order: str | None) -> str:
+    """CTEs ``s_status`` and ``g_status``: every checked line with its load status.
+
+    With ``first_order`` the first survivor of a key in that order is the one that
+    can insert it; without, every survivor can (one delivery at a time).
+    """
+
+    def one(p: str, key: str, target: str) -> str:
+        first = f"row_number() OVER (PARTITION BY {key} ORDER BY {first_order}) = 1" if first_order else "TRUE"
+        match_key = " AND ".join(f"x.{k} = c.{k}" for k in key.split(", "))
+        return f"""{p}_first AS (SELECT line_id, {first} AS is_first FROM {p}_marked WHERE is_survivor),
+{p}_status AS (
+  SELECT c.*, CASE WHEN len(c.errors) > 0 OR NOT coalesce(m.is_survivor, FALSE) THEN 'rejected'
+                   WHEN f.is_first AND NOT EXISTS (SELECT 1 FROM {target} x WHERE {match_key}) THEN 'inserted'
+                   ELSE 'existing' END AS status
+  FROM {p}_checked c LEFT JOIN {p}_marked m ON m.line_id = c.line_id
+  LEFT JOIN {p}_first f ON f.line_id = c.line_id)"""
+
+    return (
+        one("s", "student_id", "stored_students")
+        + ",\n"
+        + one("g", "student_id, school_year, subject_code", "stored_grades")
+    )
+
+
+def _counts_sql(feed: str, p: str, where: str) -> str:
+    return f"""SELECT '{feed}' AS feed, count(*) AS staged,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected,
+       count(*) FILTER (WHERE status = 'existing') AS existing,
+       count(*) FILTER (WHERE status = 'inserted') AS inserted
+FROM {p}_status WHERE {where}"""
+
+
+ONE_DELIVERY_CTES = f"WITH {checked_lines_sql()},\n{status_sql(None)}"
+FIRST_GRADE_BATCH = "batch_id = (SELECT min(batch_id) FROM grade_lines)"
+FIRST_PUPIL_BATCH = "batch_id = (SELECT min(batch_id) FROM student_lines)"
+ALL_DELIVERIES_CTES = f"WITH {checked_lines_sql(parent=SQL_PARENT_BY_BATCH_ORDER)},\n{status_sql('batch_id, line_id')}"
+
+RUN_LOAD_SQL = f"""{ONE_DELIVERY_CTES}
+{_counts_sql('students', 's', FIRST_GRADE_BATCH)}
+UNION ALL
+{_counts_sql('grades', 'g', FIRST_GRADE_BATCH)}"""
+
+REPLAY_BATCH_SQL = f"""SELECT feed, staged, rejected,
+       CASE WHEN feed = 'students' THEN existing + inserted ELSE existing END AS existing,
+       CASE WHEN feed = 'students' THEN 0 ELSE inserted END AS inserted
+FROM ({RUN_LOAD_SQL})"""
+
+LOAD_ALL_BATCHES_SQL = f"""{ALL_DELIVERIES_CTES},
+counts AS (
+  SELECT batch_id, 'students' AS feed, count(*) AS staged,
+         count(*) FILTER (WHERE status = 'rejected') AS rejected,
+         count(*) FILTER (WHERE status = 'existing') AS existing,
+         count(*) FILTER (WHERE status = 'inserted') AS inserted
+  FROM s_status GROUP BY batch_id
+  UNION ALL
+  SELECT batch_id, 'grades', count(*), count(*) FILTER (WHERE status = 'rejected'),
+         count(*) FILTER (WHERE status = 'existing'), count(*) FILTER (WHERE status = 'inserted')
+  FROM g_status GROUP BY batch_id),
+batches AS (SELECT DISTINCT batch_id FROM (SELECT batch_id FROM student_lines UNION ALL SELECT batch_id FROM grade_lines))
+SELECT b.batch_id, f.feed, coalesce(c.staged, 0) AS staged, coalesce(c.rejected, 0) AS rejected,
+       coalesce(c.existing, 0) AS existing, coalesce(c.inserted, 0) AS inserted
+FROM batches b CROSS JOIN (VALUES ('students'), ('grades')) AS f(feed)
+LEFT JOIN counts c ON c.batch_id = b.batch_id AND c.feed = f.feed"""
+
+STAGE_BATCH_SQL = f"""{ONE_DELIVERY_CTES}
+SELECT line_id, batch_id, source_file, raw_line, raw_student_id AS student_id, raw_school_year AS school_year,
+       raw_subject_code AS subject_code, raw_grade AS grade, raw_graded_on AS graded_on, is_malformed
+FROM g_raw WHERE {FIRST_GRADE_BATCH}"""
+
+STAGE_STUDENT_BATCH_SQL = f"""{ONE_DELIVERY_CTES}
+SELECT line_id, batch_id, source_file, raw_line, raw_student_id AS student_id, raw_full_name AS full_name,
+       raw_class_code AS class_code, raw_birth_date AS birth_date, is_malformed
+FROM s_raw WHERE {FIRST_PUPIL_BATCH}"""
+
+LOAD_STUDENT_TARGET_SQL = f"""{ONE_DELIVERY_CTES}
+SELECT student_id, full_name, class_code, birth_date, batch_id FROM stored_students
+UNION ALL
+SELECT student_id, full_name, class_code, birth_date, batch_id FROM s_status
+WHERE status = 'inserted' AND {FIRST_PUPIL_BATCH}"""
+
+LOAD_TARGET_SQL = f"""{ONE_DELIVERY_CTES}
+SELECT student_id, school_year, subject_code, grade, graded_on, batch_id FROM stored_grades
+UNION ALL
+SELECT student_id, school_year, subject_code, grade, graded_on, batch_id FROM g_status
+WHERE status = 'inserted' AND {FIRST_GRADE_BATCH}"""

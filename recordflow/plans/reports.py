@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.joins import flag_in, left_lookup
 from recordflow.operators import match
+from recordflow.plans.feeds import CHECKED_LINES_SQL as _CHECKED
 from recordflow.plans.feeds import GRADE_MAX, GRADE_MIN, GRADES, STUDENTS, no_errors
 from recordflow.plans.load import error_table_rows, judge
-from recordflow.plans.validation import checked_both, checked_grades, checked_students, surviving
+from recordflow.plans.validation import LOG_ERRORS_SQL, checked_both, checked_grades, checked_students, surviving
 from recordflow.session import new_run_dir
 from recordflow.sinks.tables import overwrite_table
 from recordflow.sources.tables import SchoolTables
@@ -214,3 +215,89 @@ def target_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+ERROR_SUMMARY_SQL = f"""SELECT feed, batch_id, error_code, column_name,
+       count(*) AS n_errors, count(DISTINCT line_id) AS n_lines
+FROM ({LOG_ERRORS_SQL}) GROUP BY feed, batch_id, error_code, column_name"""
+
+REJECTED_LINE_REPORT_SQL = f"""WITH e AS (
+  SELECT feed, line_id, list_sort(list_distinct(list(error_code))) AS error_codes
+  FROM ({LOG_ERRORS_SQL}) GROUP BY feed, line_id),
+l AS (SELECT 'students' AS feed, * FROM student_lines UNION ALL SELECT 'grades', * FROM grade_lines)
+SELECT e.feed, e.line_id, l.batch_id, l.source_file, l.line_no, l.received_at, l.raw_line, e.error_codes
+FROM e JOIN l ON l.feed = e.feed AND l.line_id = e.line_id"""
+
+UNKNOWN_CODE_REPORT_SQL = f"""WITH {_CHECKED},
+u AS (
+  SELECT 'class' AS dictionary, class_code AS code, batch_id, received_at
+  FROM s_checked WHERE list_contains(errors, {{'error_code': 'UNKNOWN_CODE', 'column_name': 'class_code'}})
+  UNION ALL
+  SELECT 'school_year', school_year, batch_id, received_at
+  FROM g_checked WHERE list_contains(errors, {{'error_code': 'UNKNOWN_CODE', 'column_name': 'school_year'}})
+  UNION ALL
+  SELECT 'subject', subject_code, batch_id, received_at
+  FROM g_checked WHERE list_contains(errors, {{'error_code': 'UNKNOWN_CODE', 'column_name': 'subject_code'}}))
+SELECT dictionary, code, count(*) AS n_lines, count(DISTINCT batch_id) AS n_batches,
+       min(received_at) AS first_received
+FROM u GROUP BY dictionary, code"""
+
+ORPHAN_GRADE_REPORT_SQL = f"""WITH {_CHECKED}
+SELECT student_id, count(*) AS n_lines, count(DISTINCT batch_id) AS n_batches,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM g_checked
+WHERE list_contains(errors, {{'error_code': 'UNKNOWN_PARENT', 'column_name': 'student_id'}})
+GROUP BY student_id"""
+
+CHANGED_STUDENT_CONFLICTS_SQL = f"""WITH {_CHECKED},
+c AS (
+  SELECT m.line_id, m.batch_id, m.student_id,
+         list_filter([CASE WHEN m.full_name IS DISTINCT FROM s.full_name THEN 'full_name' END,
+                      CASE WHEN m.class_code IS DISTINCT FROM s.class_code THEN 'class_code' END,
+                      CASE WHEN m.birth_date IS DISTINCT FROM s.birth_date THEN 'birth_date' END],
+                     lambda x: x IS NOT NULL) AS changed
+  FROM s_marked m JOIN stored_students s ON s.student_id = m.student_id
+  WHERE m.is_survivor)
+SELECT * FROM c WHERE len(changed) > 0"""
+
+CHANGED_GRADE_CONFLICTS_SQL = f"""WITH {_CHECKED},
+s AS (SELECT student_id, school_year, subject_code, min(grade) AS grade, min(graded_on) AS graded_on
+      FROM stored_grades GROUP BY student_id, school_year, subject_code)
+SELECT m.line_id, m.batch_id, m.student_id, m.school_year, m.subject_code,
+       m.grade AS new_grade, s.grade AS stored_grade, m.graded_on AS new_graded_on, s.graded_on AS stored_graded_on
+FROM g_marked m JOIN s ON s.student_id = m.student_id AND s.school_year = m.school_year
+                      AND s.subject_code = m.subject_code
+WHERE m.is_survivor AND (m.grade <> s.grade OR m.graded_on <> s.graded_on)"""
+
+DUPLICATE_KEY_REPORT_SQL = f"""WITH {_CHECKED}
+SELECT batch_id, student_id, school_year, subject_code, count(*) AS n_lines,
+       count(DISTINCT grade) AS n_distinct_grades,
+       any_value(line_id) FILTER (WHERE is_survivor) AS survivor_line_id,
+       any_value(grade) FILTER (WHERE is_survivor) AS survivor_grade
+FROM g_marked GROUP BY batch_id, student_id, school_year, subject_code HAVING count(*) >= 2"""
+
+TARGET_INTEGRITY_CHECK_SQL = """WITH gk AS (
+  SELECT *, CAST(student_id AS VARCHAR) || '|' || school_year || '|' || subject_code AS row_key FROM stored_grades)
+SELECT DISTINCT * FROM (
+  SELECT 'stored_students' AS table_name, 'duplicate_key' AS check_name, NULL::VARCHAR AS column_name,
+         CAST(student_id AS VARCHAR) AS row_key
+  FROM stored_students GROUP BY student_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'stored_grades', 'duplicate_key', NULL, row_key FROM gk GROUP BY row_key HAVING count(*) > 1
+  UNION ALL
+  SELECT 'stored_grades', 'unknown_parent', 'student_id', row_key FROM gk
+  WHERE NOT EXISTS (SELECT 1 FROM stored_students s WHERE s.student_id = gk.student_id)
+  UNION ALL
+  SELECT 'stored_students', 'unknown_code', 'class_code', CAST(student_id AS VARCHAR) FROM stored_students s
+  WHERE NOT EXISTS (SELECT 1 FROM class_dict d WHERE d.class_code = s.class_code)
+  UNION ALL
+  SELECT 'stored_grades', 'unknown_code', 'subject_code', row_key FROM gk
+  WHERE NOT EXISTS (SELECT 1 FROM subject_dict d WHERE d.subject_code = gk.subject_code)
+  UNION ALL
+  SELECT 'stored_grades', 'unknown_code', 'school_year', row_key FROM gk
+  WHERE NOT EXISTS (SELECT 1 FROM year_dict d WHERE d.school_year = gk.school_year)
+  UNION ALL
+  SELECT 'stored_grades', 'out_of_range', 'grade', row_key FROM gk WHERE NOT coalesce(grade BETWEEN 1 AND 6, FALSE))"""
