@@ -1,10 +1,11 @@
 """Join helpers that stay fast when one side is large or one key is hot.
 
-``small_enough`` proves a side's size with a bounded read before it is broadcast.
-``left_lookup`` attaches the columns of a lookup table with unique keys: by broadcast
-when the lookup is proven small, otherwise by a shuffle join in which rows with a
-NULL key (they can never match) and rows of hot keys are spread over many tasks
-instead of piling up in one.
+``left_lookup`` attaches the columns of a lookup table with unique keys.  Spark
+picks broadcast or sort-merge from the lookup's size; for the sort-merge case,
+rows with a NULL key (they can never match) and rows of hot keys are spread over
+many tasks instead of piling up in one.  ``hot_keys`` finds the hot keys with a
+map-side-combined count, and ``small_enough`` proves a side's size with a bounded
+read before anything is broadcast explicitly.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup is broadcast only when it is proven to hold at most this many rows...
+# An explicit broadcast needs proof of at most this many rows...
 BROADCAST_MAX_ROWS = 2_000_000
 # ...and at most this many bytes of JSON-rendered row content.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
@@ -50,11 +51,6 @@ def small_enough(
     return row["n"] <= max_rows and row["b"] <= max_bytes
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
-    """``broadcast(df)`` when its size is proven small, else None."""
-    return F.broadcast(df) if small_enough(df, max_rows) else None
-
-
 def hot_keys(
     df: DataFrame, on: Sequence[str], min_rows: int = HOT_KEY_ROWS, max_keys: int = HOT_KEYS_MAX
 ) -> DataFrame:
@@ -83,8 +79,6 @@ def left_lookup(
     spread_by: Column | None = None,
     *,
     hot: DataFrame | None = None,
-    probe: bool = True,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
     spread: int = SPREAD,
 ) -> DataFrame:
     """``df`` left-joined with ``lookup``, whose rows are unique on ``on``.
@@ -92,20 +86,20 @@ def left_lookup(
     Every row of ``df`` appears exactly once; lookup columns are NULL where no key
     matches, and a NULL key never matches.
 
-    * Broadcast hash join when ``lookup`` is proven small: no shuffle of ``df``.
-      The proof reads a bounded prefix of ``lookup``; pass ``probe=False`` for a
-      lookup that is itself the result of a big aggregation, and adaptive
-      execution still switches to a broadcast at run time if it turns out small.
-    * Otherwise a shuffle join on ``on`` plus a spread column.  Rows whose key is
-      NULL get a spread value derived from ``spread_by`` (a per-row value such as a
-      line id), so they scatter over ``spread`` tasks.  Rows whose key is in ``hot``
-      (see ``hot_keys``) scatter the same way, and only those hot lookup rows are
-      replicated ``spread`` times to meet them.
+    The join strategy is Spark's: the lookup is broadcast only when its size
+    statistics are under ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive
+    execution re-checks the real size at run time); beyond that it is a
+    sort-merge join.  For that shuffle case the join key carries a spread column:
+
+    * rows whose key is NULL get a value derived from ``spread_by`` (a per-row
+      value such as a line id), so they scatter over ``spread`` tasks instead of
+      all hashing to one;
+    * rows whose key is in ``hot`` (see ``hot_keys``) scatter the same way, and
+      only those hot lookup rows are replicated ``spread`` times to meet them.
+
+    Under a broadcast the spread column costs one integer comparison per row.
     """
     on = list(on)
-    small = broadcast_if_small(lookup, max_broadcast_rows) if probe else None
-    if small is not None:
-        return df.join(small, on, "left")
     if spread_by is None:
         return df.join(lookup, on, "left")
 

@@ -45,12 +45,10 @@ def is_blank(line: Column) -> Column:
     return F.trim(line, F.lit(FIELD_BLANKS)) == F.lit("")
 
 
-def _unquote(piece: Column, quote: str) -> Column:
-    t = F.trim(piece, F.lit(FIELD_BLANKS))
-    quoted = (F.length(t) >= 2) & t.startswith(quote) & t.endswith(quote)
-    inner = F.replace(t.substr(F.lit(2), F.length(t) - 2), F.lit(quote * 2), F.lit(quote))
-    value = F.when(quoted, F.trim(inner, F.lit(FIELD_BLANKS))).otherwise(t)
-    return F.nullif(value, F.lit(""))
+def _unquote(trimmed: Column, quote: str) -> Column:
+    quoted = (F.length(trimmed) >= 2) & trimmed.startswith(quote) & trimmed.endswith(quote)
+    inner = F.replace(trimmed.substr(F.lit(2), F.length(trimmed) - 2), F.lit(quote * 2), F.lit(quote))
+    return F.when(quoted, F.trim(inner, F.lit(FIELD_BLANKS))).otherwise(trimmed)
 
 
 def split_fields(line: Column, separator: str = ";", quote: str = '"') -> Column:
@@ -58,11 +56,18 @@ def split_fields(line: Column, separator: str = ";", quote: str = '"') -> Column
 
     Each piece is trimmed of spaces and tabs; a piece wrapped in quotes loses them,
     reads a doubled quote as one quote and is trimmed again; an empty piece is NULL.
+    The steps are separate array transforms so no piece is trimmed twice.
     """
-    pieces = F.regexp_extract_all(
+    plain = F.split(line, F.lit(_literal(separator)), -1)
+    quoted = F.regexp_extract_all(
         F.concat(F.lit(separator), line), F.lit(field_pattern(separator, quote)), F.lit(1)
     )
-    return F.transform(pieces, lambda p: _unquote(p, quote))
+    # Most lines hold no quote at all: a plain split gives the same pieces.
+    unquoted = F.transform(plain, lambda p: F.nullif(F.trim(p, F.lit(FIELD_BLANKS)), F.lit("")))
+    trimmed = F.transform(quoted, lambda p: F.trim(p, F.lit(FIELD_BLANKS)))
+    values = F.transform(trimmed, lambda t: _unquote(t, quote))
+    requoted = F.transform(values, lambda v: F.nullif(v, F.lit("")))
+    return F.when(F.instr(line, quote) == 0, unquoted).otherwise(requoted)
 
 
 def to_long_strict(text: Column, max_digits: int = 18) -> Column:

@@ -61,7 +61,7 @@ def check_exists(
     keys = stored_keys(target, key, [c for c, _ in carry]).select(
         *key, *[F.col(c).alias(a) for c, a in carry], F.lit(True).alias(flag)
     )
-    out = left_lookup(df, keys, list(key), spread_by, probe=False)
+    out = left_lookup(df, keys, list(key), spread_by)
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

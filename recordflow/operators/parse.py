@@ -24,11 +24,11 @@ def read_text_records(
     fields differs from ``n_fields``.  Every other column, lineage included, is kept.
     """
     clean = strip_line(F.col(text_col))
-    return (
-        lines.where(~is_blank(clean))
-        .withColumn("fields", split_fields(clean, separator, quote))
-        .withColumn("is_malformed", F.size("fields") != F.lit(n_fields))
-    )
+    fields = split_fields(clean, separator, quote).alias("fields")
+    # The split is produced by a generator so that filters on ``fields`` (such as
+    # "not malformed") stay above it instead of being pushed down and re-splitting.
+    split = lines.where(~is_blank(clean)).select("*", F.inline(F.array(F.struct(fields))))
+    return split.withColumn("is_malformed", F.size("fields") != F.lit(n_fields))
 
 
 def spread_fields(df: DataFrame, names: list[str], prefix: str = "") -> DataFrame:

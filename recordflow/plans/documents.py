@@ -138,7 +138,7 @@ def students_without_grades(spark: SparkSession, root: str, school_year: str = D
     in_year = filter_school_year_df(grades, school_year).select("student_id")
     missing = pupils.join(in_year, "student_id", "left_anti")
     marks = grades.select("student_id").distinct().withColumn("has_other_years", F.lit(True))
-    out = left_lookup(missing, marks, ["student_id"], probe=False)
+    out = left_lookup(missing, marks, ["student_id"])
     return out.select(
         "student_id", "full_name", "class_code", F.coalesce("has_other_years", F.lit(False)).alias("has_other_years")
     )

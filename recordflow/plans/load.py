@@ -141,22 +141,24 @@ def judge(
     feed: Feed,
     target: DataFrame,
     group: Sequence[str] = ("batch_id",),
-    order: Order = BATCH_ORDER,
+    order: Order | None = BATCH_ORDER,
 ) -> DataFrame:
     """Checked lines with ``is_survivor``, ``status`` and ``all_errors``.
 
     Within each delivery (``group``) one error-free line survives per key.  Across
     deliveries the first survivor of a key by ``order`` is inserted unless
-    ``target`` already holds the key; every other survivor is existing.
-    ``all_errors`` is ``errors`` plus DUPLICATE_KEY for non-surviving lines.
+    ``target`` already holds the key; every other survivor is existing.  Pass
+    ``order=None`` when the lines hold one delivery only.  ``all_errors`` is
+    ``errors`` plus DUPLICATE_KEY for non-surviving lines.
     """
     valid = no_errors(checked)
-    survivors = pick_survivors(valid, [*group, *feed.key], feed.survivor_order, ["line_id", *order_cols(order)])
-    firsts = pick_survivors(survivors, list(feed.key), order, ["line_id"])
+    carry = ["line_id", *order_cols(order or [])]
+    survivors = pick_survivors(valid, [*group, *feed.key], feed.survivor_order, carry)
+    firsts = survivors if order is None else pick_survivors(survivors, list(feed.key), order, ["line_id"])
     new = match.insert_if_absent(firsts, target, feed.key).select("line_id", F.lit(True).alias("_new"))
     marks = survivors.select("line_id", F.lit(True).alias("is_survivor"))
-    out = left_lookup(checked, marks, ["line_id"], probe=False)
-    out = left_lookup(out, new, ["line_id"], probe=False)
+    out = left_lookup(checked, marks, ["line_id"])
+    out = left_lookup(out, new, ["line_id"])
     ok = F.size("errors") == 0
     survivor = F.coalesce(F.col("is_survivor"), F.lit(False))
     status = (
@@ -186,7 +188,9 @@ def error_table_rows(judged: DataFrame) -> DataFrame:
 
 def status_counts(judged: DataFrame, feed: Feed, by: Sequence[str] = ()) -> DataFrame:
     """``staged, rejected, existing, inserted`` per ``by`` for one feed."""
-    n = lambda s: F.sum(F.when(F.col("status") == s, 1).otherwise(0)).cast("bigint")
+    def n(status: str):
+        return F.count(F.when(F.col("status") == status, F.lit(1)))
+
     return judged.groupBy(*by).agg(
         F.lit(feed.name).alias("feed"),
         F.count(F.lit(1)).alias("staged"),
@@ -214,12 +218,24 @@ def stage(store: LoadStore, feed: Feed, batch_id: str) -> DataFrame:
     return store.staging(feed).where(F.col("batch_id") == F.lit(batch_id))
 
 
-def _finish_feed(store: LoadStore, feed: Feed, judged: DataFrame, batch_id: str) -> dict:
-    """Write the delivery's errors, fix its counts, then append its new rows."""
-    judged = materialize(judged, f"judged_{feed.name}_{batch_id}", f"{store.folder}/_work")
-    overwrite_partition(error_table_rows(judged), store.errors_path(feed), "batch_id", batch_id)
-    counts = status_counts(judged, feed).first().asDict()
-    append_table(target_rows(judged, feed), store.added_path(feed), TARGET_PARTITIONS[feed.name])
+def _finish_feed(store: LoadStore, feed: Feed, checked: DataFrame, batch_id: str) -> dict:
+    """Judge the delivery's lines, write its errors, fix its counts, then append its new rows.
+
+    The checked and judged lines feed several writes, so they are kept for the
+    duration of the step and released afterwards; a lost executor's share is
+    recomputed from the staging table.
+    """
+    checked = checked.persist()
+    try:
+        judged = judge(checked, feed, store.target(feed), order=None).persist()
+        try:
+            overwrite_partition(error_table_rows(judged), store.errors_path(feed), "batch_id", batch_id)
+            counts = status_counts(judged, feed).first().asDict()
+            append_table(target_rows(judged, feed), store.added_path(feed), TARGET_PARTITIONS[feed.name])
+        finally:
+            judged.unpersist()
+    finally:
+        checked.unpersist()
     return counts
 
 
@@ -227,8 +243,7 @@ def load_students(store: LoadStore, batch_id: str) -> dict:
     """Stage, validate, log and append one delivery's pupils; returns its counts."""
     staged = stage(store, STUDENTS, batch_id)
     checked = validate_students(typed_from_staged(staged, STUDENTS), store.tables["class_dict"])
-    judged = judge(checked, STUDENTS, store.target(STUDENTS))
-    return _finish_feed(store, STUDENTS, judged, batch_id)
+    return _finish_feed(store, STUDENTS, checked, batch_id)
 
 
 def load_grades(store: LoadStore, batch_id: str) -> dict:
@@ -245,8 +260,7 @@ def load_grades(store: LoadStore, batch_id: str) -> dict:
 
     tables = store.tables
     checked = validate_grades(typed_from_staged(staged, GRADES), tables["year_dict"], tables["subject_dict"], parents)
-    judged = judge(checked, GRADES, store.target(GRADES))
-    return _finish_feed(store, GRADES, judged, batch_id)
+    return _finish_feed(store, GRADES, checked, batch_id)
 
 
 COUNTS_SCHEMA = T.StructType(
@@ -281,7 +295,7 @@ def since_parents(known: DataFrame, order: Column) -> ParentCheck:
     """A pupil is known when stored or first validly delivered at or before ``order``."""
 
     def check(df: DataFrame) -> DataFrame:
-        df = left_lookup(df, known, ["student_id"], F.col("line_id"), probe=False)
+        df = left_lookup(df, known, ["student_id"], F.col("line_id"))
         now = F.coalesce(F.col("is_stored"), F.lit(False)) | F.coalesce(F.col("first_seen") <= order, F.lit(False))
         return df.withColumn("parent_known", now).drop("is_stored", "first_seen")
 
@@ -293,13 +307,13 @@ def judge_all(store: LoadStore) -> tuple[DataFrame, DataFrame]:
     tables = store.tables
     work = f"{store.folder}/_work"
     pupils = validate_students(
-        typed_from_staged(staged_rows(parse_lines(tables["student_lines"], STUDENTS), STUDENTS), STUDENTS),
+        typed_from_staged(staged_rows(parse_lines(feed_lines(tables, STUDENTS), STUDENTS), STUDENTS), STUDENTS),
         tables["class_dict"],
     )
     pupils = materialize(judge(pupils, STUDENTS, tables["stored_students"]), "judged_students", work)
     known = known_pupils(pupils, tables["stored_students"])
     grades = validate_grades(
-        typed_from_staged(staged_rows(parse_lines(tables["grade_lines"], GRADES), GRADES), GRADES),
+        typed_from_staged(staged_rows(parse_lines(feed_lines(tables, GRADES), GRADES), GRADES), GRADES),
         tables["year_dict"],
         tables["subject_dict"],
         since_parents(known, F.col("batch_id")),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.joins import flag_in, left_lookup
@@ -57,27 +57,12 @@ def same_delivery_parents(
     def check(df: DataFrame) -> DataFrame:
         df = flag_in(df, stored_students.select("student_id"), ["student_id"], "_stored", F.col("line_id"))
         delivered = no_errors(pupils).select(*group, "student_id")
-        df = flag_in(df, delivered, [*group, "student_id"], "_delivered", F.col("line_id"), probe=False)
+        df = flag_in(df, delivered, [*group, "student_id"], "_delivered", F.col("line_id"))
         return df.withColumn("parent_known", F.col("_stored") | F.col("_delivered")).drop("_stored", "_delivered")
 
     return check
 
 
-def known_since_parents(known: DataFrame, order: Column) -> ParentCheck:
-    """A grade's pupil is known when ``known`` says so for the line's ``order`` value.
-
-    ``known`` has one row per ``student_id`` with ``is_stored`` and ``first_seen``
-    (the lowest order value of a delivery that validly carried the pupil).
-    """
-
-    def check(df: DataFrame) -> DataFrame:
-        df = left_lookup(df, known, ["student_id"], F.col("line_id"), probe=False)
-        known_now = F.coalesce(F.col("is_stored"), F.lit(False)) | (F.col("first_seen") <= order)
-        return df.withColumn("parent_known", F.coalesce(known_now, F.lit(False))).drop("is_stored", "first_seen")
-
-    return check
-
-
 def checked_grades(
     tables: SchoolTables,
     batch_id: str | None = None,
@@ -146,12 +131,12 @@ def checked_both(tables: SchoolTables, batch_id: str | None = None, folder: str
 def read_text_records(spark: SparkSession, root: str, feed: str = "grades") -> DataFrame:
     """Parse one feed's lines into fields, flagging lines with the wrong field count."""
     f = STUDENTS if feed == "students" else GRADES
-    parsed = parse_lines(SchoolTables(spark, root)[f.lines_table], f)
+    parsed = parse_lines(feed_lines(SchoolTables(spark, root), f), f)
     return parsed.select("line_id", "batch_id", "source_file", "line_no", "received_at", "fields", "is_malformed")
 
 
 def _converted(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    typed = typed_lines(parse_lines(SchoolTables(spark, root)[feed.lines_table], feed), feed)
+    typed = typed_lines(parse_lines(feed_lines(SchoolTables(spark, root), feed), feed), feed)
     return typed.where(~F.col("is_malformed")).select("line_id", *feed.field_names)
 
 
@@ -178,7 +163,7 @@ def validate_grade_lines(spark: SparkSession, root: str) -> DataFrame:
 def lookup_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Each well-formed grade line's subject code resolved to its name, or flagged unknown."""
     tables = SchoolTables(spark, root)
-    typed = typed_lines(parse_lines(tables["grade_lines"], GRADES), GRADES).where(~F.col("is_malformed"))
+    typed = typed_lines(parse_lines(feed_lines(tables, GRADES), GRADES), GRADES).where(~F.col("is_malformed"))
     out = match.lookup_dictionary(
         typed, tables["subject_dict"], "subject_code", "subject_code", "subject_name", "is_known", F.col("line_id")
     )
@@ -187,13 +172,15 @@ def lookup_dictionary(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_student_batch(spark: SparkSession, root: str) -> DataFrame:
     """Valid pupil lines with is_survivor: one survivor per delivery and pupil id."""
-    marks = marked(checked_students(SchoolTables(spark, root)), STUDENTS)
+    checked = materialize(checked_students(SchoolTables(spark, root)).drop("fields"), "checked_students")
+    marks = marked(checked, STUDENTS)
     return marks.select("line_id", "batch_id", "student_id", "full_name", "class_code", "birth_date", "is_survivor")
 
 
 def dedupe_batch(spark: SparkSession, root: str) -> DataFrame:
     """Valid grade lines with is_survivor: one survivor per delivery and grade key."""
-    marks = marked(checked_grades(SchoolTables(spark, root)), GRADES)
+    checked = materialize(checked_grades(SchoolTables(spark, root)).drop("fields"), "checked_grades")
+    marks = marked(checked, GRADES)
     return marks.select("line_id", "batch_id", "student_id", "school_year", "subject_code", "is_survivor")
 
 
