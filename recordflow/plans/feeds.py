@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.functions.joins import hot_keys
 from recordflow.operators.convert import convert_fields
 from recordflow.operators.dedupe import Order
 from recordflow.operators.match import lookup_dictionary
@@ -164,6 +165,19 @@ def validate_grades(
     return validate_records(df, rules, malformed=F.col("is_malformed"))
 
 
+# Session setting: pupil ids carried by at least this many grade lines are split
+# explicitly in the parent check (unset: adaptive execution splits skewed tasks).
+HOT_KEY_SETTING = "spark.recordflow.hotKeyRows"
+
+
+def hot_pupils(df: DataFrame) -> DataFrame | None:
+    """Pupil ids of ``df`` heavy enough to split, when the session asks for it."""
+    rows = df.sparkSession.conf.get(HOT_KEY_SETTING, None)
+    if not rows:
+        return None
+    return hot_keys(df, ["student_id"], min_rows=int(rows))
+
+
 def no_errors(df: DataFrame) -> DataFrame:
     return df.where(F.size("errors") == 0)
 

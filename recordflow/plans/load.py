@@ -35,6 +35,7 @@ from recordflow.plans.feeds import (
     Feed,
     ParentCheck,
     feed_lines,
+    hot_pupils,
     no_errors,
     parse_lines,
     validate_grades,
@@ -256,7 +257,7 @@ def load_grades(store: LoadStore, batch_id: str) -> dict:
 
     def parents(df: DataFrame) -> DataFrame:
         pupils = store.target(STUDENTS).select("student_id")
-        return flag_in(df, pupils, ["student_id"], "parent_known", F.col("line_id"))
+        return flag_in(df, pupils, ["student_id"], "parent_known", F.col("line_id"), hot=hot_pupils(df))
 
     tables = store.tables
     checked = validate_grades(typed_from_staged(staged, GRADES), tables["year_dict"], tables["subject_dict"], parents)
@@ -295,7 +296,7 @@ def since_parents(known: DataFrame, order: Column) -> ParentCheck:
     """A pupil is known when stored or first validly delivered at or before ``order``."""
 
     def check(df: DataFrame) -> DataFrame:
-        df = left_lookup(df, known, ["student_id"], F.col("line_id"))
+        df = left_lookup(df, known, ["student_id"], F.col("line_id"), hot=hot_pupils(df))
         now = F.coalesce(F.col("is_stored"), F.lit(False)) | F.coalesce(F.col("first_seen") <= order, F.lit(False))
         return df.withColumn("parent_known", now).drop("is_stored", "first_seen")
 

@@ -23,6 +23,7 @@ from recordflow.plans.feeds import (
     Feed,
     ParentCheck,
     feed_lines,
+    hot_pupils,
     no_errors,
     parse_lines,
     typed_lines,
@@ -55,7 +56,9 @@ def same_delivery_parents(
     """A grade's pupil is known when stored or validly delivered in the same delivery."""
 
     def check(df: DataFrame) -> DataFrame:
-        df = flag_in(df, stored_students.select("student_id"), ["student_id"], "_stored", F.col("line_id"))
+        hot = hot_pupils(df)
+        stored = stored_students.select("student_id")
+        df = flag_in(df, stored, ["student_id"], "_stored", F.col("line_id"), hot=hot)
         delivered = no_errors(pupils).select(*group, "student_id")
         df = flag_in(df, delivered, [*group, "student_id"], "_delivered", F.col("line_id"))
         return df.withColumn("parent_known", F.col("_stored") | F.col("_delivered")).drop("_stored", "_delivered")

@@ -46,3 +46,22 @@ def test_survivors_are_combined_before_the_shuffle(spark, small):
     # a partial aggregate runs before the exchange on the delivery and key
     assert plan.count("SortAggregate") + plan.count("HashAggregate") >= 2
     assert "hashpartitioning(batch_id" in plan
+
+
+def test_explicit_hot_pupil_split_keeps_results(spark, small):
+    import oracle
+
+    from recordflow.plans.feeds import HOT_KEY_SETTING
+
+    want = oracle.rows_of_sql(oracle.connect(small), validation.VALIDATE_GRADE_LINES_SQL)
+    spark.conf.set(HOT_KEY_SETTING, "50")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = validation.validate_grade_lines(spark, small)
+        assert "Generate explode(CASE WHEN isnotnull(__hot" in plan_text(df, "extended")
+        assert oracle.rows_of_spark(df) == want
+        all_loads = load.load_all_batches(spark, small)
+        assert oracle.rows_of_spark(all_loads) == oracle.rows_of_sql(oracle.connect(small), load.LOAD_ALL_BATCHES_SQL)
+    finally:
+        spark.conf.unset(HOT_KEY_SETTING)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
