@@ -57,6 +57,8 @@ from recordflow.sources.tables import SchoolTables
 TARGET_SCHEMAS = {"students": STUDENTS_SCHEMA, "grades": GRADES_SCHEMA}
 TARGET_PARTITIONS = {"students": None, "grades": ["school_year"]}
 COUNT_COLUMNS = ["staged", "rejected", "existing", "inserted"]
+# Lineage every judged line keeps, beside its typed fields and errors.
+LINE_COLUMNS = ["line_id", "batch_id", "source_file", "line_no", "received_at", "raw_line"]
 
 # Deliveries apply in batch_id order; the line id settles ties inside one delivery.
 BATCH_ORDER: Order = [("batch_id", "asc"), ("line_id", "asc")]
@@ -152,14 +154,17 @@ def judge(
     ``order=None`` when the lines hold one delivery only.  ``all_errors`` is
     ``errors`` plus DUPLICATE_KEY for non-surviving lines.
     """
+    keep = [c for c in [*LINE_COLUMNS, *feed.field_names, "errors"] if c in checked.columns]
+    checked = checked.select(*keep)
     valid = no_errors(checked)
     carry = ["line_id", *order_cols(order or [])]
     survivors = pick_survivors(valid, [*group, *feed.key], feed.survivor_order, carry)
     firsts = survivors if order is None else pick_survivors(survivors, list(feed.key), order, ["line_id"])
     new = match.insert_if_absent(firsts, target, feed.key).select("line_id", F.lit(True).alias("_new"))
-    marks = survivors.select("line_id", F.lit(True).alias("is_survivor"))
-    out = left_lookup(checked, marks, ["line_id"])
-    out = left_lookup(out, new, ["line_id"])
+    # survivors and the new among them meet first (both small), then one join on
+    # the unique line id brings the verdict to every line
+    verdicts = left_lookup(survivors.select("line_id", F.lit(True).alias("is_survivor")), new, ["line_id"])
+    out = left_lookup(checked, verdicts, ["line_id"])
     ok = F.size("errors") == 0
     survivor = F.coalesce(F.col("is_survivor"), F.lit(False))
     status = (
