@@ -1,9 +1,9 @@
 """Dictionary lookups and matching against stored targets.
 
-lookup_dictionary resolves codes (J1); check_exists flags rows whose key is stored
-(J2); insert_if_absent keeps rows whose key is not stored (J3);
-join_student_grades pairs children with their parent row (J4).  Only the target's
-key columns are read for the existence checks, so the Parquet scan prunes the rest.
+lookup_dictionary resolves codes; check_exists flags rows whose key is stored;
+insert_if_absent keeps rows whose key is not stored; join_student_grades pairs
+children with their parent row.  Only the target's key columns are read for the
+existence checks, so the Parquet scan prunes the rest.
 """
 
 from __future__ import annotations

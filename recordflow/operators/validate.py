@@ -1,6 +1,6 @@
 """Declarative record checks (validate_records) and the valid/rejected split.
 
-A rule is a code, the column it judges and a Column that is true when the rule
+A rule is a code, the column it checks and a Column that is true when the rule
 fails.  Each column gets at most one error, the first failing rule in list order;
 a malformed line gets exactly one error.  The result is an ARRAY<STRUCT<error_code,
 column_name>> column computed in one projection, so validation adds no shuffle.

@@ -77,7 +77,7 @@ def feed_lines(tables: SchoolTables, feed: Feed, batch_id: str | None = None) ->
     """The feed's raw lines, optionally one delivery's (the filter reaches the scan).
 
     Parsing is CPU-heavy, so a scan that yields fewer tasks than the cluster has
-    cores (a small table in one file) is spread round-robin first; a large table
+    cores (a small table in one file) is spread over more tasks first; a large table
     already has many splits and is left alone.
     """
     lines = tables[feed.lines_table]
@@ -316,5 +316,5 @@ g_marked AS (
   FROM g_checked WHERE len(errors) = 0)"""
 
 
-# Checked lines of every delivery, each judged on its own.
+# Checked lines of every delivery, each delivery on its own.
 CHECKED_LINES_SQL = checked_lines_sql()

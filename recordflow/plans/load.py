@@ -57,7 +57,7 @@ from recordflow.sources.tables import SchoolTables
 TARGET_SCHEMAS = {"students": STUDENTS_SCHEMA, "grades": GRADES_SCHEMA}
 TARGET_PARTITIONS = {"students": None, "grades": ["school_year"]}
 COUNT_COLUMNS = ["staged", "rejected", "existing", "inserted"]
-# Lineage every judged line keeps, beside its typed fields and errors.
+# Lineage every settled line keeps, beside its typed fields and errors.
 LINE_COLUMNS = ["line_id", "batch_id", "source_file", "line_no", "received_at", "raw_line"]
 
 # Deliveries apply in batch_id order; the line id settles ties inside one delivery.
@@ -136,10 +136,10 @@ def open_store(spark: SparkSession, root: str, folder: str | None = None, job: s
     return LoadStore(SchoolTables(spark, root), folder or new_run_dir(spark, job))
 
 
-# ---------------------------------------------------------------- judging lines
+# ---------------------------------------------------------------- settling lines
 
 
-def judge(
+def settle(
     checked: DataFrame,
     feed: Feed,
     target: DataFrame,
@@ -185,19 +185,19 @@ def order_cols(order: Order) -> list[str]:
     return [c for c, _ in order if c != "line_id"]
 
 
-def error_table_rows(judged: DataFrame) -> DataFrame:
+def error_table_rows(settled: DataFrame) -> DataFrame:
     """One row per line and failed rule (the error table's columns)."""
-    return judged.where(F.size("all_errors") > 0).select(
+    return settled.where(F.size("all_errors") > 0).select(
         "line_id", "source_file", "raw_line", F.inline("all_errors"), "batch_id"
     )
 
 
-def status_counts(judged: DataFrame, feed: Feed, by: Sequence[str] = ()) -> DataFrame:
+def status_counts(settled: DataFrame, feed: Feed, by: Sequence[str] = ()) -> DataFrame:
     """``staged, rejected, existing, inserted`` per ``by`` for one feed."""
     def n(status: str):
         return F.count(F.when(F.col("status") == status, F.lit(1)))
 
-    return judged.groupBy(*by).agg(
+    return settled.groupBy(*by).agg(
         F.lit(feed.name).alias("feed"),
         F.count(F.lit(1)).alias("staged"),
         n("rejected").alias("rejected"),
@@ -206,10 +206,10 @@ def status_counts(judged: DataFrame, feed: Feed, by: Sequence[str] = ()) -> Data
     )
 
 
-def target_rows(judged: DataFrame, feed: Feed) -> DataFrame:
+def target_rows(settled: DataFrame, feed: Feed) -> DataFrame:
     """The inserted lines as target rows, stamped with the load time."""
     schema = TARGET_SCHEMAS[feed.name]
-    return judged.where(F.col("status") == "inserted").select(
+    return settled.where(F.col("status") == "inserted").select(
         *feed.field_names, "batch_id", F.current_timestamp().alias("loaded_at")
     ).select(*schema.names)
 
@@ -227,19 +227,19 @@ def stage(store: LoadStore, feed: Feed, batch_id: str) -> DataFrame:
 def _finish_feed(store: LoadStore, feed: Feed, checked: DataFrame, batch_id: str) -> dict:
     """Judge the delivery's lines, write its errors, fix its counts, then append its new rows.
 
-    The checked and judged lines feed several writes, so they are kept for the
+    The checked and settled lines feed several writes, so they are kept for the
     duration of the step and released afterwards; a lost executor's share is
     recomputed from the staging table.
     """
     checked = checked.persist()
     try:
-        judged = judge(checked, feed, store.target(feed), order=None).persist()
+        settled = settle(checked, feed, store.target(feed), order=None).persist()
         try:
-            overwrite_partition(error_table_rows(judged), store.errors_path(feed), "batch_id", batch_id)
-            counts = status_counts(judged, feed).first().asDict()
-            append_table(target_rows(judged, feed), store.added_path(feed), TARGET_PARTITIONS[feed.name])
+            overwrite_partition(error_table_rows(settled), store.errors_path(feed), "batch_id", batch_id)
+            counts = status_counts(settled, feed).first().asDict()
+            append_table(target_rows(settled, feed), store.added_path(feed), TARGET_PARTITIONS[feed.name])
         finally:
-            judged.unpersist()
+            settled.unpersist()
     finally:
         checked.unpersist()
     return counts
@@ -308,15 +308,15 @@ def since_parents(known: DataFrame, order: Column) -> ParentCheck:
     return check
 
 
-def judge_all(store: LoadStore) -> tuple[DataFrame, DataFrame]:
-    """Judged pupil and grade lines of every delivery, applied in batch_id order."""
+def settle_all(store: LoadStore) -> tuple[DataFrame, DataFrame]:
+    """Settled pupil and grade lines of every delivery, applied in batch_id order."""
     tables = store.tables
     work = f"{store.folder}/_work"
     pupils = validate_students(
         typed_from_staged(staged_rows(parse_lines(feed_lines(tables, STUDENTS), STUDENTS), STUDENTS), STUDENTS),
         tables["class_dict"],
     )
-    pupils = materialize(judge(pupils, STUDENTS, tables["stored_students"]), "judged_students", work)
+    pupils = materialize(settle(pupils, STUDENTS, tables["stored_students"]), "settled_students", work)
     known = known_pupils(pupils, tables["stored_students"])
     grades = validate_grades(
         typed_from_staged(staged_rows(parse_lines(feed_lines(tables, GRADES), GRADES), GRADES), GRADES),
@@ -324,16 +324,16 @@ def judge_all(store: LoadStore) -> tuple[DataFrame, DataFrame]:
         tables["subject_dict"],
         since_parents(known, F.col("batch_id")),
     )
-    grades = materialize(judge(grades, GRADES, tables["stored_grades"]), "judged_grades", work)
+    grades = materialize(settle(grades, GRADES, tables["stored_grades"]), "settled_grades", work)
     return pupils, grades
 
 
 def load_every_delivery(store: LoadStore) -> DataFrame:
     """Apply every delivery in batch_id order; write errors and targets; return counts."""
-    pupils, grades = judge_all(store)
-    for feed, judged in ((STUDENTS, pupils), (GRADES, grades)):
-        overwrite_table(error_table_rows(judged), store.errors_path(feed), ["batch_id"])
-        overwrite_table(target_rows(judged, feed), store.added_path(feed), TARGET_PARTITIONS[feed.name])
+    pupils, grades = settle_all(store)
+    for feed, settled in ((STUDENTS, pupils), (GRADES, grades)):
+        overwrite_table(error_table_rows(settled), store.errors_path(feed), ["batch_id"])
+        overwrite_table(target_rows(settled, feed), store.added_path(feed), TARGET_PARTITIONS[feed.name])
     counts = status_counts(pupils, STUDENTS, ["batch_id"]).unionByName(status_counts(grades, GRADES, ["batch_id"]))
     tables = store.tables
     batches = (

@@ -40,20 +40,23 @@ def overwrite_partition(df: DataFrame, path: str, column: str, value: str) -> No
     df.drop(column).write.mode("overwrite").parquet(f"{path}/{partition_dir(column, value)}")
 
 
+def _partitioned_writer(df: DataFrame, mode: str, partition_by: list[str] | None):
+    if not partition_by:
+        return df.write.mode(mode)
+    # Rebalance on the partition columns so each directory gets a few well-sized
+    # files instead of one small file per task; adaptive execution splits a
+    # partition value that holds too many rows.
+    return df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole table at ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _partitioned_writer(df, "overwrite", partition_by).parquet(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to the table at ``path``; stored files are never rewritten."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _partitioned_writer(df, "append", partition_by).parquet(path)
 
 
 def materialize(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ from recordflow.plans.feeds import (
 )
 from recordflow.plans.load import (
     error_table_rows,
-    judge,
+    settle,
     since_parents,
     staged_rows,
     status_sql,
@@ -128,16 +128,16 @@ def _apply(store: StreamStore, lines: DataFrame, epoch: int, known: DataFrame |
         checked = validate_grades(
             typed, tables["year_dict"], tables["subject_dict"], since_parents(known, F.col("received_at"))
         )
-    judged = judge(checked, feed, store.target(epoch), DELIVERY, ARRIVAL_ORDER).persist()
+    settled = settle(checked, feed, store.target(epoch), DELIVERY, ARRIVAL_ORDER).persist()
     try:
-        errors = error_table_rows(judged).withColumn("epoch", F.lit(epoch).cast("bigint"))
+        errors = error_table_rows(settled).withColumn("epoch", F.lit(epoch).cast("bigint"))
         overwrite_partition(errors.select(*STREAM_ERRORS.names), store.errors_path, "epoch", str(epoch))
-        rows = judged.where(F.col("status") == "inserted").select(
+        rows = settled.where(F.col("status") == "inserted").select(
             *feed.field_names, "line_id", "batch_id", "received_at", F.lit(epoch).cast("bigint").alias("epoch")
         )
         overwrite_partition(rows, store.inserted_path, "epoch", str(epoch))
     finally:
-        judged.unpersist()
+        settled.unpersist()
 
 
 def pupils_known_by_stream(tables: SchoolTables, pupils: StreamStore) -> DataFrame:
