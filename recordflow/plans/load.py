@@ -44,6 +44,7 @@ from recordflow.plans.feeds import (
 from recordflow.sinks.tables import (
     ERROR_SCHEMA,
     append_table,
+    kept,
     materialize,
     overwrite_partition,
     overwrite_table,
@@ -231,9 +232,9 @@ def _finish_feed(store: LoadStore, feed: Feed, checked: DataFrame, batch_id: str
     duration of the step and released afterwards; a lost executor's share is
     recomputed from the staging table.
     """
-    checked = checked.persist()
+    checked = kept(checked)
     try:
-        settled = settle(checked, feed, store.target(feed), order=None).persist()
+        settled = kept(settle(checked, feed, store.target(feed), order=None))
         try:
             overwrite_partition(error_table_rows(settled), store.errors_path(feed), "batch_id", batch_id)
             counts = status_counts(settled, feed).first().asDict()

@@ -8,6 +8,7 @@ rows (overwriting dynamic partitions with an empty result would).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -82,3 +83,16 @@ ERROR_SCHEMA = T.StructType(
         T.StructField("batch_id", T.StringType()),
     ]
 )
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` persisted and filled now, for several consumers within one step.
+
+    Filling it before use matters: adaptive execution starts the shuffles of all
+    consumers at once, and each would otherwise compute ``df`` again while the
+    cache is still empty.  Release with ``unpersist()`` when the step ends; a lost
+    executor's blocks are recomputed from the lineage.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df

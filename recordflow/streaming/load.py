@@ -34,6 +34,7 @@ from recordflow.plans.feeds import (
     Feed,
     checked_lines_sql,
     parse_lines,
+    spread_small_scan,
     validate_grades,
     validate_students,
 )
@@ -46,7 +47,7 @@ from recordflow.plans.load import (
     typed_from_staged,
 )
 from recordflow.session import new_run_dir
-from recordflow.sinks.tables import overwrite_partition, read_parquet
+from recordflow.sinks.tables import kept, overwrite_partition, read_parquet
 from recordflow.sources.tables import LINES, SchoolTables
 
 DELIVERY = ("source_file", "received_at")
@@ -121,14 +122,16 @@ class StreamStore:
 
 def _apply(store: StreamStore, lines: DataFrame, epoch: int, known: DataFrame | None) -> None:
     feed, tables = store.feed, store.tables
-    typed = typed_from_staged(staged_rows(parse_lines(lines, feed), feed), feed)
+    typed = typed_from_staged(staged_rows(parse_lines(spread_small_scan(lines, "line_id"), feed), feed), feed)
     if feed is STUDENTS:
         checked = validate_students(typed, tables["class_dict"])
     else:
         checked = validate_grades(
             typed, tables["year_dict"], tables["subject_dict"], since_parents(known, F.col("received_at"))
         )
-    settled = settle(checked, feed, store.target(epoch), DELIVERY, ARRIVAL_ORDER).persist()
+    # the checked and settled lines feed two writes: keep them for this epoch only
+    checked = kept(checked)
+    settled = kept(settle(checked, feed, store.target(epoch), DELIVERY, ARRIVAL_ORDER))
     try:
         errors = error_table_rows(settled).withColumn("epoch", F.lit(epoch).cast("bigint"))
         overwrite_partition(errors.select(*STREAM_ERRORS.names), store.errors_path, "epoch", str(epoch))
@@ -138,6 +141,7 @@ def _apply(store: StreamStore, lines: DataFrame, epoch: int, known: DataFrame |
         overwrite_partition(rows, store.inserted_path, "epoch", str(epoch))
     finally:
         settled.unpersist()
+        checked.unpersist()
 
 
 def pupils_known_by_stream(tables: SchoolTables, pupils: StreamStore) -> DataFrame:
