@@ -17,7 +17,7 @@ from recordflow.plans.feeds import GRADE_MAX, GRADE_MIN, GRADES, STUDENTS, no_er
 from recordflow.plans.load import error_table_rows, settle
 from recordflow.plans.validation import LOG_ERRORS_SQL, checked_both, checked_grades, checked_students, surviving
 from recordflow.session import new_run_dir
-from recordflow.sinks.tables import overwrite_table
+from recordflow.sinks.tables import overwrite_table, read_parquet
 from recordflow.sources.tables import SchoolTables
 
 # Which dictionary each coded column is checked against.
@@ -68,8 +68,9 @@ def rejected_line_report(spark: SparkSession, root: str, folder: str | None = No
         )
         out.append(rows)
     path = f"{folder}/quarantine"
-    overwrite_table(out[0].unionByName(out[1]), path, ["batch_id"])
-    back = spark.read.parquet(path)
+    rows = out[0].unionByName(out[1])
+    overwrite_table(rows, path, ["batch_id"])
+    back = read_parquet(spark, path, rows.schema)
     return back.select(
         "feed", "line_id", "batch_id", "source_file", "line_no", "received_at", "raw_line", "error_codes"
     )
