@@ -30,10 +30,10 @@ from recordflow.operators.validate import error
 from recordflow.plans.feeds import (
     GRADES,
     SQL_PARENT_BY_BATCH_ORDER,
-    checked_lines_sql,
     STUDENTS,
     Feed,
     ParentCheck,
+    checked_lines_sql,
     feed_lines,
     hot_pupils,
     no_errors,
@@ -234,7 +234,7 @@ def _finish_feed(store: LoadStore, feed: Feed, checked: DataFrame, batch_id: str
     """
     checked = kept(checked)
     try:
-        settled = kept(settle(checked, feed, store.target(feed), order=None))
+        settled = kept(settle(checked, feed, relevant_target(store, feed, checked), order=None))
         try:
             overwrite_partition(error_table_rows(settled), store.errors_path(feed), "batch_id", batch_id)
             counts = status_counts(settled, feed).first().asDict()
@@ -246,6 +246,21 @@ def _finish_feed(store: LoadStore, feed: Feed, checked: DataFrame, batch_id: str
     return counts
 
 
+def relevant_target(store: LoadStore, feed: Feed, checked: DataFrame) -> DataFrame:
+    """The part of the target a delivery's keys can meet.
+
+    Valid grade rows carry only school years of the year dictionary, so the set
+    of years in a delivery is small and bounded; restricting the grade target to
+    them prunes its ``school_year`` partitions, and the existence check no longer
+    grows with years of history the delivery does not touch.
+    """
+    target = store.target(feed)
+    if "school_year" not in feed.key:
+        return target
+    years = [r[0] for r in no_errors(checked).select("school_year").distinct().collect()]
+    return target.where(F.col("school_year").isin(years))
+
+
 def load_students(store: LoadStore, batch_id: str) -> dict:
     """Stage, validate, log and append one delivery's pupils; returns its counts."""
     staged = stage(store, STUDENTS, batch_id)

@@ -65,3 +65,17 @@ def test_explicit_hot_pupil_split_keeps_results(spark, small):
     finally:
         spark.conf.unset(HOT_KEY_SETTING)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_existence_check_reads_only_the_delivery_years(spark, small, tmp_path):
+    from recordflow.plans.load import relevant_target
+    from recordflow.plans.validation import checked_grades
+    from recordflow.sources.tables import SchoolTables
+
+    store = open_store(spark, small, str(tmp_path / "years"))
+    load.load_delivery(store, load.first_batch(spark, small))
+    checked = checked_grades(SchoolTables(spark, small), load.first_batch(spark, small))
+    plan = plan_text(relevant_target(store, GRADES, checked))
+    # appended rows: one directory per year; stored rows: the year filter is pushed
+    assert "PartitionFilters: [isnotnull(school_year" in plan
+    assert "PushedFilters: [IsNotNull(school_year)," in plan
