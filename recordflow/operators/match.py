@@ -73,9 +73,11 @@ def insert_if_absent(df: DataFrame, target: DataFrame, key: Sequence[str]) -> Da
     """Rows of ``df`` whose key has no row in ``target`` (NULL equals NULL).
 
     An anti join never updates anything; ``df`` must already be unique on ``key``
-    (run dedupe_batch first) or in-batch duplicates would both pass.
+    (run dedupe_batch first) or in-batch duplicates would both pass.  Repeated
+    keys in ``target`` cannot change an anti join's result, so the target's keys
+    are joined as they are, without a distinct that would shuffle them twice.
     """
-    stored = target.select(*key).distinct()
+    stored = target.select(*key)
     return df.join(stored, _null_safe(df, stored, key), "left_anti")
 
 

@@ -51,7 +51,10 @@ def documents_changed_by_batch(
     changed = (
         store.added(GRADES).where(F.col("batch_id") == F.lit(batch_id)).select("student_id", "school_year").distinct()
     )
-    grades = store.target(GRADES).join(changed, ["student_id", "school_year"], "left_semi")
+    # the years a delivery touches are few (valid years come from the dictionary)
+    years = [r[0] for r in changed.select("school_year").distinct().collect()]
+    grades = store.target(GRADES).where(F.col("school_year").isin(years))
+    grades = grades.join(changed, ["student_id", "school_year"], "left_semi")
     return _render(store, store.target(STUDENTS), grades)
 
 
