@@ -194,3 +194,41 @@ FROM stored_students s
 WHERE NOT EXISTS (SELECT 1 FROM stored_grades g
                   WHERE g.student_id = s.student_id AND g.school_year = '{DEFAULT_YEAR}')"""
 
+
+
+# ---------------------------------------------------------------- averages
+
+# Polish certificates mark an average of at least 4.75 (19/4) for honours.
+HONOURS_NUMERATOR, HONOURS_DENOMINATOR = 19, 4
+
+
+def certificate_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored pupil's grade average per school year, as printed on certificates.
+
+    ``reaches_honours`` compares the exact sum with the threshold in integers
+    (``4 * sum >= 19 * count``), so no rounding can flip it.  Sums and counts
+    are combined map-side, so a pupil with many grades costs one row per task.
+    """
+    tables = SchoolTables(spark, root)
+    grades = tables["stored_grades"].select("student_id", "school_year", "grade")
+    pupils = tables["stored_students"].select("student_id")
+    sums = grades.groupBy("student_id", "school_year").agg(
+        F.count(F.lit(1)).alias("n_grades"), F.sum("grade").cast("bigint").alias("grade_sum")
+    )
+    sums = sums.join(pupils, "student_id", "left_semi")
+    return sums.select(
+        "school_year",
+        "student_id",
+        "n_grades",
+        "grade_sum",
+        (F.col("grade_sum").cast("double") / F.col("n_grades")).alias("average"),
+        (F.col("grade_sum") * HONOURS_DENOMINATOR >= F.col("n_grades") * HONOURS_NUMERATOR).alias("reaches_honours"),
+    )
+
+
+CERTIFICATE_AVERAGES_SQL = f"""SELECT g.school_year, g.student_id, count(*) AS n_grades, CAST(sum(g.grade) AS BIGINT) AS grade_sum,
+       CAST(sum(g.grade) AS DOUBLE) / count(*) AS average,
+       sum(g.grade) * {HONOURS_DENOMINATOR} >= count(*) * {HONOURS_NUMERATOR} AS reaches_honours
+FROM stored_grades g
+WHERE EXISTS (SELECT 1 FROM stored_students s WHERE s.student_id = g.student_id)
+GROUP BY g.school_year, g.student_id"""

@@ -18,6 +18,7 @@ JOBS = [
     (documents.nest_grades, documents.NEST_GRADES_SQL),
     (documents.render_students, documents.RENDER_STUDENTS_SQL),
     (documents.students_without_grades, documents.STUDENTS_WITHOUT_GRADES_SQL),
+    (documents.certificate_averages, documents.CERTIFICATE_AVERAGES_SQL),
     (refresh.documents_after_load, refresh.DOCUMENTS_AFTER_LOAD_SQL),
     (refresh.documents_changed_by_batch, refresh.DOCUMENTS_CHANGED_BY_BATCH_SQL),
     (load.run_load, load.RUN_LOAD_SQL),
