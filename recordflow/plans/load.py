@@ -155,8 +155,7 @@ def settle(
     ``order=None`` when the lines hold one delivery only.  ``all_errors`` is
     ``errors`` plus DUPLICATE_KEY for non-surviving lines.
     """
-    keep = [c for c in [*LINE_COLUMNS, *feed.field_names, "errors"] if c in checked.columns]
-    checked = checked.select(*keep)
+    checked = slim(checked, feed)
     valid = no_errors(checked)
     carry = ["line_id", *order_cols(order or [])]
     survivors = pick_survivors(valid, [*group, *feed.key], feed.survivor_order, carry)
@@ -182,6 +181,11 @@ def settle(
     )
 
 
+def slim(checked: DataFrame, feed: Feed) -> DataFrame:
+    """Checked lines reduced to lineage, typed fields and errors."""
+    return checked.select(*[c for c in [*LINE_COLUMNS, *feed.field_names, "errors"] if c in checked.columns])
+
+
 def order_cols(order: Order) -> list[str]:
     return [c for c, _ in order if c != "line_id"]
 
@@ -328,10 +332,13 @@ def settle_all(store: LoadStore) -> tuple[DataFrame, DataFrame]:
     """Settled pupil and grade lines of every delivery, applied in batch_id order."""
     tables = store.tables
     work = f"{store.folder}/_work"
+    # Checked lines are written once: settling reads them twice (survivors and
+    # the join back), and parsing every line again would cost more than a write.
     pupils = validate_students(
         typed_from_staged(staged_rows(parse_lines(feed_lines(tables, STUDENTS), STUDENTS), STUDENTS), STUDENTS),
         tables["class_dict"],
     )
+    pupils = materialize(slim(pupils, STUDENTS), "checked_students", work)
     pupils = materialize(settle(pupils, STUDENTS, tables["stored_students"]), "settled_students", work)
     known = known_pupils(pupils, tables["stored_students"])
     grades = validate_grades(
@@ -340,6 +347,7 @@ def settle_all(store: LoadStore) -> tuple[DataFrame, DataFrame]:
         tables["subject_dict"],
         since_parents(known, F.col("batch_id")),
     )
+    grades = materialize(slim(grades, GRADES), "checked_grades", work)
     grades = materialize(settle(grades, GRADES, tables["stored_grades"]), "settled_grades", work)
     return pupils, grades
 
