@@ -44,7 +44,6 @@ from recordflow.plans.feeds import (
 from recordflow.sinks.tables import (
     ERROR_SCHEMA,
     append_table,
-    kept,
     materialize,
     overwrite_partition,
     overwrite_table,
@@ -230,23 +229,19 @@ def stage(store: LoadStore, feed: Feed, batch_id: str) -> DataFrame:
 
 
 def _finish_feed(store: LoadStore, feed: Feed, checked: DataFrame, batch_id: str) -> dict:
-    """Judge the delivery's lines, write its errors, fix its counts, then append its new rows.
+    """Settle the delivery's lines, write its errors, fix its counts, then append its new rows.
 
-    The checked and settled lines feed several writes, so they are kept for the
-    duration of the step and released afterwards; a lost executor's share is
-    recomputed from the staging table.
+    The settled lines feed three actions, so they are kept for the duration of
+    the step and released afterwards; a lost executor's share is recomputed from
+    the staging table.  One delivery is small, so the cache fills on first use.
     """
-    checked = kept(checked)
+    settled = settle(checked, feed, relevant_target(store, feed, checked), order=None).persist()
     try:
-        settled = kept(settle(checked, feed, relevant_target(store, feed, checked), order=None))
-        try:
-            overwrite_partition(error_table_rows(settled), store.errors_path(feed), "batch_id", batch_id)
-            counts = status_counts(settled, feed).first().asDict()
-            append_table(target_rows(settled, feed), store.added_path(feed), TARGET_PARTITIONS[feed.name])
-        finally:
-            settled.unpersist()
+        overwrite_partition(error_table_rows(settled), store.errors_path(feed), "batch_id", batch_id)
+        counts = status_counts(settled, feed).first().asDict()
+        append_table(target_rows(settled, feed), store.added_path(feed), TARGET_PARTITIONS[feed.name])
     finally:
-        checked.unpersist()
+        settled.unpersist()
     return counts
 
 
