@@ -57,19 +57,17 @@ def hot_keys(
     """Distinct values of ``on`` carried by at least ``min_rows`` rows of ``df``.
 
     The count is a partial (map-side) aggregation, so a hot key costs one row per
-    task before the shuffle.  There can be at most ``rows / min_rows`` hot keys; the
-    result is checked against ``max_keys`` before anyone broadcasts it.
+    task before the shuffle.  There can be at most ``rows / min_rows`` hot keys;
+    at most ``max_keys + 1`` of them are fetched, which proves the list small
+    before anyone broadcasts it, and the list is kept as a local relation so the
+    count does not run again.
     """
-    keys = (
-        df.where(~_any_null(on))
-        .groupBy(*on)
-        .count()
-        .where(F.col("count") >= min_rows)
-        .select(*on)
-    )
-    if not small_enough(keys, max_keys):
+    counts = df.where(~_any_null(on)).groupBy(*on).count().where(F.col("count") >= min_rows)
+    keys = counts.select(*on).limit(max_keys + 1).collect()
+    if len(keys) > max_keys:
         raise ValueError(f"more than {max_keys} keys hold {min_rows} rows each; raise min_rows")
-    return keys
+    schema = counts.select(*on).schema
+    return df.sparkSession.createDataFrame(keys, schema)
 
 
 def left_lookup(
@@ -94,8 +92,9 @@ def left_lookup(
     * rows whose key is NULL get a value derived from ``spread_by`` (a per-row
       value such as a line id), so they scatter over ``spread`` tasks instead of
       all hashing to one;
-    * rows whose key is in ``hot`` (see ``hot_keys``) scatter the same way, and
-      only those hot lookup rows are replicated ``spread`` times to meet them.
+    * rows whose key is in ``hot`` scatter the same way, and only those hot
+      lookup rows are replicated ``spread`` times to meet them.  ``hot`` is
+      broadcast, so it must be a bounded list such as ``hot_keys`` returns.
 
     Under a broadcast the spread column costs one integer comparison per row.
     """

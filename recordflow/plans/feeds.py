@@ -98,6 +98,11 @@ def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
     return df
 
 
+def earliest_delivery(tables: SchoolTables, table: str = "grade_lines") -> str:
+    """The earliest delivery id of a feed (the default delivery of one-delivery jobs)."""
+    return tables[table].agg(F.min("batch_id")).first()[0]
+
+
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Non-blank lines with ``fields`` and ``is_malformed``."""
     return read_text_records(lines, len(feed.fields), separator=feed.separator, quote=feed.quote)

@@ -35,6 +35,7 @@ from recordflow.plans.feeds import (
     ParentCheck,
     checked_lines_sql,
     feed_lines,
+    earliest_delivery,
     hot_pupils,
     no_errors,
     parse_lines,
@@ -368,7 +369,7 @@ def load_every_delivery(store: LoadStore) -> DataFrame:
 
 def first_batch(spark: SparkSession, root: str, table: str = "grade_lines") -> str:
     """The earliest delivery id of a feed (the default delivery of one-delivery jobs)."""
-    return SchoolTables(spark, root)[table].agg(F.min("batch_id")).first()[0]
+    return earliest_delivery(SchoolTables(spark, root), table)
 
 
 def run_load(spark: SparkSession, root: str, batch_id: str | None = None, folder: str | None = None) -> DataFrame:

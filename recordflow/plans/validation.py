@@ -23,6 +23,7 @@ from recordflow.plans.feeds import (
     Feed,
     ParentCheck,
     feed_lines,
+    earliest_delivery,
     hot_pupils,
     no_errors,
     parse_lines,
@@ -208,15 +209,10 @@ def check_exists(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def first_batch(spark: SparkSession, root: str) -> str:
-    """The earliest delivery id of the grade feed (a default for one-delivery jobs)."""
-    return SchoolTables(spark, root)["grade_lines"].agg(F.min("batch_id")).first()[0]
-
-
 def insert_if_absent(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
     """One delivery's valid surviving grade rows whose key is not yet stored."""
     tables = SchoolTables(spark, root)
-    batch_id = batch_id or first_batch(spark, root)
+    batch_id = batch_id or earliest_delivery(tables)
     kept = surviving(checked_grades(tables, batch_id), GRADES, SPLIT_VALID_COLUMNS)
     new = match.insert_if_absent(kept, tables["stored_grades"], GRADES.key)
     return new.select("line_id", "student_id", "school_year", "subject_code", "grade", "graded_on")
