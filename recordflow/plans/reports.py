@@ -14,8 +14,15 @@ from recordflow.functions.joins import flag_in, left_lookup
 from recordflow.operators import match
 from recordflow.plans.feeds import CHECKED_LINES_SQL as _CHECKED
 from recordflow.plans.feeds import GRADE_MAX, GRADE_MIN, GRADES, STUDENTS, no_errors
-from recordflow.plans.load import error_table_rows, settle
-from recordflow.plans.validation import LOG_ERRORS_SQL, checked_both, checked_grades, checked_students, surviving
+from recordflow.plans.load import error_table_rows
+from recordflow.plans.validation import (
+    LOG_ERRORS_SQL,
+    checked_both,
+    checked_grades,
+    checked_students,
+    surviving,
+    with_duplicates,
+)
 from recordflow.session import new_run_dir
 from recordflow.sinks.tables import overwrite_table, read_parquet
 from recordflow.sources.tables import SchoolTables
@@ -24,21 +31,16 @@ from recordflow.sources.tables import SchoolTables
 CODE_DICTIONARIES = {"class_code": "class", "school_year": "school_year", "subject_code": "subject"}
 
 
-def _settled_both(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Checked lines of both feeds with DUPLICATE_KEY added per delivery (all_errors)."""
-    tables = SchoolTables(spark, root)
-    pupils, grades = checked_both(tables, folder=folder)
-    # settling against an empty target only adds is_survivor and all_errors here
-    return (
-        settle(pupils, STUDENTS, tables["stored_students"].limit(0)),
-        settle(grades, GRADES, tables["stored_grades"].limit(0)),
-    )
+def _marked_both(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Checked lines of both feeds with DUPLICATE_KEY added per delivery (``all_errors``)."""
+    pupils, grades = checked_both(SchoolTables(spark, root), folder=folder)
+    return with_duplicates(pupils, STUDENTS), with_duplicates(grades, GRADES)
 
 
 def error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Validation failures counted per feed, delivery, error code and column."""
     folder = new_run_dir(spark, "error_summary")
-    pupils, grades = _settled_both(spark, root, folder)
+    pupils, grades = _marked_both(spark, root, folder)
     rows = error_table_rows(pupils).withColumn("feed", F.lit("students")).unionByName(
         error_table_rows(grades).withColumn("feed", F.lit("grades"))
     )
@@ -53,10 +55,10 @@ def rejected_line_report(spark: SparkSession, root: str, folder: str | None = No
     Written as a quarantine table partitioned by delivery, then read back.
     """
     folder = folder or new_run_dir(spark, "quarantine")
-    pupils, grades = _settled_both(spark, root, f"{folder}/_work")
+    pupils, grades = _marked_both(spark, root, f"{folder}/_work")
     out = []
-    for feed, settled in (("students", pupils), ("grades", grades)):
-        rows = settled.where(F.size("all_errors") > 0).select(
+    for feed, marked_lines in (("students", pupils), ("grades", grades)):
+        rows = marked_lines.where(F.size("all_errors") > 0).select(
             F.lit(feed).alias("feed"),
             "line_id",
             "source_file",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.joins import flag_in
 from recordflow.operators import dedupe as dd
 from recordflow.operators import match
+from recordflow.operators.validate import error
 from recordflow.plans.feeds import CHECKED_LINES_SQL as _CHECKED
 from recordflow.plans.feeds import (
     GRADES,
@@ -100,6 +101,20 @@ def surviving(checked: DataFrame, feed: Feed, carry: Sequence[str], group: Seque
     return dd.pick_survivors(no_errors(checked), keys, feed.survivor_order, carry)
 
 
+def with_duplicates(checked: DataFrame, feed: Feed, group: Sequence[str] = DELIVERY) -> DataFrame:
+    """Checked lines with ``is_survivor`` and ``all_errors`` (``errors`` plus DUPLICATE_KEY).
+
+    Survivors are picked by aggregation and brought back by the unique line id,
+    so no key, however frequent, lands in a single task.
+    """
+    winners = surviving(checked, feed, ["line_id"], group).select("line_id", F.lit(True).alias("_wins"))
+    out = checked.join(winners, "line_id", "left")
+    ok = F.size("errors") == 0
+    survivor = ok & F.coalesce(F.col("_wins"), F.lit(False))
+    all_errors = F.when(ok & ~survivor, F.array(error("DUPLICATE_KEY", None))).otherwise(F.col("errors"))
+    return out.withColumn("is_survivor", survivor).withColumn("all_errors", all_errors).drop("_wins")
+
+
 def error_rows(checked: DataFrame, marks: DataFrame, feed: Feed) -> DataFrame:
     """One row per line and failed rule, DUPLICATE_KEY for non-surviving lines."""
     failed = with_errors(checked).select(
