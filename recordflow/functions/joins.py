@@ -4,8 +4,8 @@
 picks broadcast or sort-merge from the lookup's size; for the sort-merge case,
 rows with a NULL key (they can never match) and rows of hot keys are spread over
 many tasks instead of piling up in one.  ``hot_keys`` finds the hot keys with a
-map-side-combined count, and ``small_enough`` proves a side's size with a bounded
-read before anything is broadcast explicitly.
+map-side-combined count and fetches at most a bounded number of them, which is
+the proof of size the one explicit broadcast (of that list) relies on.
 """
 
 from __future__ import annotations
@@ -16,10 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An explicit broadcast needs proof of at most this many rows...
-BROADCAST_MAX_ROWS = 2_000_000
-# ...and at most this many bytes of JSON-rendered row content.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 # A key is hot when it carries at least this many rows of the big side.
 HOT_KEY_ROWS = 2_000_000
 # At most this many hot keys are handled by spreading; their list is broadcast.
@@ -35,22 +31,6 @@ def _any_null(on: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in on])
 
 
-def small_enough(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
-) -> bool:
-    """True when ``df`` provably has at most ``max_rows`` rows and ``max_bytes`` bytes.
-
-    Reads at most ``max_rows + 1`` rows, so the check is cheap for small tables and
-    bounded for large ones.
-    """
-    probe = df.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))), F.lit(0)).alias("b"),
-    )
-    row = probe.first()
-    return row["n"] <= max_rows and row["b"] <= max_bytes
-
-
 def hot_keys(
     df: DataFrame, on: Sequence[str], min_rows: int = HOT_KEY_ROWS, max_keys: int = HOT_KEYS_MAX
 ) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
-from recordflow.functions.joins import hot_keys, left_lookup, small_enough
+from recordflow.functions.joins import hot_keys, left_lookup
 from recordflow.operators.dedupe import dedupe_batch, pick_survivors
 from recordflow.operators.match import check_exists, insert_if_absent
 from recordflow.operators.nest import nest_children
@@ -82,10 +84,11 @@ def test_left_lookup_spreads_nulls_and_hot_keys(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
-def test_small_enough_is_bounded(spark):
-    df = spark.range(100)
-    assert small_enough(df, max_rows=100)
-    assert not small_enough(df, max_rows=99)
+def test_hot_key_list_is_bounded(spark):
+    df = spark.range(1000).selectExpr("id % 10 AS k")
+    assert sorted(r.k for r in hot_keys(df, ["k"], min_rows=100).collect()) == list(range(10))
+    with pytest.raises(ValueError):
+        hot_keys(df, ["k"], min_rows=100, max_keys=9)
 
 
 def test_insert_if_absent_and_check_exists(spark):
