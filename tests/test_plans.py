@@ -79,3 +79,16 @@ def test_existence_check_reads_only_the_delivery_years(spark, small, tmp_path):
     # appended rows: one directory per year; stored rows: the year filter is pushed
     assert "PartitionFilters: [isnotnull(school_year" in plan
     assert "PushedFilters: [IsNotNull(school_year)," in plan
+
+
+def test_documents_do_not_depend_on_partitioning(spark, small):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(tuple(r) for r in documents.all_year_documents(spark, small).collect()))
+        assert results[0] == results[1]
+        assert len(results[0]) > 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
