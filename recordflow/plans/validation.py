@@ -1,9 +1,9 @@
 """Validate both feeds over any set of deliveries.
 
-The builders here (``checked_students``, ``checked_grades``, ``marked_*``,
-``surviving_*``, ``error_rows``) are shared by the one-delivery load, the load of
-all deliveries, the stream and the reports.  The job functions at the bottom take
-``(spark, root)``, read the tables under ``root`` and return one DataFrame each.
+The builders here (``checked_students``, ``checked_grades``, ``marked``,
+``surviving``, ``with_duplicates``, ``error_rows``) are shared by the validation
+jobs and the reports.  The job functions at the bottom take ``(spark, root)``,
+read the tables under ``root`` and return one DataFrame each.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from recordflow.plans.feeds import (
     STUDENTS,
     Feed,
     ParentCheck,
-    feed_lines,
     earliest_delivery,
+    feed_lines,
     hot_pupils,
     no_errors,
     parse_lines,
