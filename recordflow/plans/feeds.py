@@ -187,11 +187,6 @@ def no_errors(df: DataFrame) -> DataFrame:
     return df.where(F.size("errors") == 0)
 
 
-def with_errors(df: DataFrame) -> DataFrame:
-    return df.where(F.size("errors") > 0)
-
-
-
 # ---------------------------------------------------------------- reference SQL
 #
 # The same rules written as plain SQL over the tables registered as views by name

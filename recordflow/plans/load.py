@@ -42,6 +42,7 @@ from recordflow.plans.feeds import (
     validate_grades,
     validate_students,
 )
+from recordflow.plans.validation import error_table_rows
 from recordflow.sinks.tables import (
     ERROR_SCHEMA,
     append_table,
@@ -190,13 +191,6 @@ def order_cols(order: Order) -> list[str]:
     return [c for c, _ in order if c != "line_id"]
 
 
-def error_table_rows(settled: DataFrame) -> DataFrame:
-    """One row per line and failed rule (the error table's columns)."""
-    return settled.where(F.size("all_errors") > 0).select(
-        "line_id", "source_file", "raw_line", F.inline("all_errors"), "batch_id"
-    )
-
-
 def status_counts(settled: DataFrame, feed: Feed, by: Sequence[str] = ()) -> DataFrame:
     """``staged, rejected, existing, inserted`` per ``by`` for one feed."""
     def n(status: str):

@@ -14,12 +14,12 @@ from recordflow.functions.joins import flag_in, left_lookup
 from recordflow.operators import match
 from recordflow.plans.feeds import CHECKED_LINES_SQL as _CHECKED
 from recordflow.plans.feeds import GRADE_MAX, GRADE_MIN, GRADES, STUDENTS, no_errors
-from recordflow.plans.load import error_table_rows
 from recordflow.plans.validation import (
     LOG_ERRORS_SQL,
     checked_both,
     checked_grades,
     checked_students,
+    error_table_rows,
     surviving,
     with_duplicates,
 )

@@ -1,8 +1,8 @@
 """Validate both feeds over any set of deliveries.
 
 The builders here (``checked_students``, ``checked_grades``, ``marked``,
-``surviving``, ``with_duplicates``, ``error_rows``) are shared by the validation
-jobs and the reports.  The job functions at the bottom take ``(spark, root)``,
+``surviving``, ``with_duplicates``, ``error_table_rows``) are shared by the
+validation jobs, the loads and the reports.  The job functions at the bottom take ``(spark, root)``,
 read the tables under ``root`` and return one DataFrame each.
 """
 
@@ -31,7 +31,7 @@ from recordflow.plans.feeds import (
     typed_lines,
     validate_grades,
     validate_students,
-    with_errors,
+
 )
 from recordflow.sinks.tables import ERROR_SCHEMA, materialize, overwrite_table, read_parquet
 from recordflow.session import new_run_dir
@@ -115,26 +115,11 @@ def with_duplicates(checked: DataFrame, feed: Feed, group: Sequence[str] = DELIV
     return out.withColumn("is_survivor", survivor).withColumn("all_errors", all_errors).drop("_wins")
 
 
-def error_rows(checked: DataFrame, marks: DataFrame, feed: Feed) -> DataFrame:
-    """One row per line and failed rule, DUPLICATE_KEY for non-surviving lines."""
-    failed = with_errors(checked).select(
-        F.lit(feed.name).alias("feed"),
-        "line_id",
-        "batch_id",
-        "source_file",
-        "raw_line",
-        F.inline("errors"),
-    )
-    duplicates = marks.where(~F.col("is_survivor")).select(
-        F.lit(feed.name).alias("feed"),
-        "line_id",
-        "batch_id",
-        "source_file",
-        "raw_line",
-        F.lit("DUPLICATE_KEY").alias("error_code"),
-        F.lit(None).cast("string").alias("column_name"),
+def error_table_rows(marked_lines: DataFrame) -> DataFrame:
+    """One row per line and failed rule (the error table's columns), from ``all_errors``."""
+    return marked_lines.where(F.size("all_errors") > 0).select(
+        "line_id", "source_file", "raw_line", F.inline("all_errors"), "batch_id"
     )
-    return failed.unionByName(duplicates)
 
 
 def checked_both(tables: SchoolTables, batch_id: str | None = None, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -244,7 +229,7 @@ def log_errors(spark: SparkSession, root: str, folder: str | None = None) -> Dat
     pupils, grades = checked_both(tables, folder=f"{folder}/_work")
     out = []
     for feed, checked in ((STUDENTS, pupils), (GRADES, grades)):
-        rows = error_rows(checked, marked(checked, feed), feed).drop("feed")
+        rows = error_table_rows(with_duplicates(checked, feed))
         path = f"{folder}/err_{feed.name}"
         overwrite_table(rows, path, ["batch_id"])
         out.append(read_parquet(spark, path, ERROR_SCHEMA).select(F.lit(feed.name).alias("feed"), "*"))

@@ -39,7 +39,6 @@ from recordflow.plans.feeds import (
     validate_students,
 )
 from recordflow.plans.load import (
-    error_table_rows,
     settle,
     since_parents,
     staged_rows,
@@ -47,6 +46,7 @@ from recordflow.plans.load import (
     typed_from_staged,
 )
 from recordflow.session import new_run_dir
+from recordflow.plans.validation import error_table_rows
 from recordflow.sinks.tables import kept, overwrite_partition, read_parquet
 from recordflow.sources.tables import LINES, SchoolTables
 
