@@ -129,9 +129,11 @@ def _apply(store: StreamStore, lines: DataFrame, epoch: int, known: DataFrame |
         checked = validate_grades(
             typed, tables["year_dict"], tables["subject_dict"], since_parents(known, F.col("received_at"))
         )
-    # the checked and settled lines feed two writes: keep them for this epoch only
+    # The checked lines feed both sides of settling and are filled before it starts;
+    # the settled lines feed two writes in turn, so the first write fills them.
+    # Both are kept for this epoch only.
     checked = kept(checked)
-    settled = kept(settle(checked, feed, store.target(epoch), DELIVERY, ARRIVAL_ORDER))
+    settled = settle(checked, feed, store.target(epoch), DELIVERY, ARRIVAL_ORDER).persist()
     try:
         errors = error_table_rows(settled).withColumn("epoch", F.lit(epoch).cast("bigint"))
         overwrite_partition(errors.select(*STREAM_ERRORS.names), store.errors_path, "epoch", str(epoch))
