@@ -204,8 +204,11 @@ def all_spans(text: str, field: Field) -> list[tuple[int, str, int]]:
 
 def fit(docs: DataFrame, sample: int = SAMPLE) -> Field:
     """A field learned from at most ``sample`` documents that hold suspect tokens: those with the smallest hashes."""
-    texts = docs.where(F.col("text").rlike(r"[0-9][A-Za-z]|[A-Za-z][0-9]")).select("text")
-    rows = texts.orderBy(F.xxhash64("text")).limit(sample).mapInArrow(_examples, "start long, features array<array<int>>, labels array<int>")
+    place = F.xxhash64("text")
+    texts = docs.where(F.col("text").rlike(r"[0-9][A-Za-z]|[A-Za-z][0-9]")).select("text", place.alias("place"))
+    last = texts.select("place").orderBy("place").limit(sample).agg(F.max("place")).first()[0]
+    chosen = texts.where(F.col("place") <= last).limit(sample).select("text")
+    rows = chosen.mapInArrow(_examples, "start long, features array<array<int>>, labels array<int>")
     examples = [(Run([], r["features"]), r["labels"]) for r in rows.orderBy(F.xxhash64("features", "labels")).collect()]
     return train(examples)
 
