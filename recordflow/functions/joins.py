@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 2_000_000
 # At most this many hot keys are handled by spreading; their list is broadcast.
 HOT_KEYS_MAX = 10_000
-# Number of tasks a hot key's rows (or NULL-key rows) are spread over.
+# Number of tasks a hot key's rows are spread over.
 SPREAD = 256
 
-_SALT = "__spread"
-_HOT = "__hot"
+_HASH, _PART, _HOT = "__hash", "__part", "__hot"
 
 
 def _any_null(on: Sequence[str]) -> Column:
@@ -34,20 +33,15 @@ def _any_null(on: Sequence[str]) -> Column:
 def hot_keys(
     df: DataFrame, on: Sequence[str], min_rows: int = HOT_KEY_ROWS, max_keys: int = HOT_KEYS_MAX
 ) -> DataFrame:
-    """Distinct values of ``on`` carried by at least ``min_rows`` rows of ``df``.
+    """Distinct values of ``on`` carried by at least ``min_rows`` rows of ``df``, the ``max_keys`` most frequent at most.
 
-    The count is a partial (map-side) aggregation, so a hot key costs one row per
-    task before the shuffle.  There can be at most ``rows / min_rows`` hot keys;
-    at most ``max_keys + 1`` of them are fetched, which proves the list small
-    before anyone broadcasts it, and the list is kept as a local relation so the
-    count does not run again.
+    A key beyond those carries less than one ``max_keys``-th of the rows, so it needs no spreading.  The count is a
+    partial (map-side) aggregation, so a hot key costs one row per task before the shuffle.  The bounded list is kept as
+    a local relation, so the count does not run again.
     """
     counts = df.where(~_any_null(on)).groupBy(*on).count().where(F.col("count") >= min_rows)
-    keys = counts.select(*on).limit(max_keys + 1).collect()
-    if len(keys) > max_keys:
-        raise ValueError(f"more than {max_keys} keys hold {min_rows} rows each; raise min_rows")
-    schema = counts.select(*on).schema
-    return df.sparkSession.createDataFrame(keys, schema)
+    keys = counts.orderBy(F.desc("count"), *on).limit(max_keys).select(*on)
+    return df.sparkSession.createDataFrame(keys.collect(), keys.schema)
 
 
 def left_lookup(
@@ -67,46 +61,35 @@ def left_lookup(
     The join strategy is Spark's: the lookup is broadcast only when its size
     statistics are under ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive
     execution re-checks the real size at run time); beyond that it is a
-    sort-merge join.  For that shuffle case the join key carries a spread column:
+    sort-merge join.  For that shuffle case both sides also carry a hash of the key to
+    join on:
 
-    * rows whose key is NULL get a value derived from ``spread_by`` (a per-row
-      value such as a line id), so they scatter over ``spread`` tasks instead of
-      all hashing to one;
-    * rows whose key is in ``hot`` scatter the same way, and only those hot
+    * rows whose key is NULL have a hash of ``spread_by`` (a per-row value such as a
+      line id) instead, so they scatter over all tasks rather than meet in one;
+    * rows whose key is in ``hot`` add one of ``spread`` numbers to the hash, and only those hot
       lookup rows are replicated ``spread`` times to meet them.  ``hot`` is
       broadcast, so it must be a bounded list such as ``hot_keys`` returns.
 
-    Under a broadcast the spread column costs one integer comparison per row.
+    Under a broadcast the hash costs little per row.
     """
     on = list(on)
     if spread_by is None:
         return df.join(lookup, on, "left")
 
-    any_null = _any_null(on)
-    scatter = F.pmod(F.xxhash64(spread_by), F.lit(spread)).cast("int") + F.lit(1)
-    if hot is None:
-        left = df.withColumn(_SALT, F.when(any_null, scatter).otherwise(F.lit(0)))
-        right = lookup.withColumn(_SALT, F.lit(0))
-    else:
+    # The lookup's keys are hashed as the type they have in df, as the hash depends on the type.
+    kinds = {c: df.schema[c].dataType for c in on}
+    hashed = lambda part: F.xxhash64(*[F.col(c).cast(kinds[c]) for c in on], part)
+    part = F.lit(0)
+    if hot is not None:
         flags = F.broadcast(hot.select(*on).distinct().withColumn(_HOT, F.lit(True)))
-        left = (
-            df.join(flags, on, "left")
-            .withColumn(_SALT, F.when(any_null | F.col(_HOT).isNotNull(), scatter).otherwise(F.lit(0)))
-            .drop(_HOT)
-        )
-        right = (
-            lookup.join(flags, on, "left")
-            .withColumn(
-                _SALT,
-                F.explode(
-                    F.when(F.col(_HOT).isNotNull(), F.sequence(F.lit(1), F.lit(spread))).otherwise(
-                        F.array(F.lit(0))
-                    )
-                ),
-            )
-            .drop(_HOT)
-        )
-    return left.join(right, on + [_SALT], "left").drop(_SALT)
+        df, lookup = df.join(flags, on, "left"), lookup.join(flags, on, "left")
+        parts = F.when(F.col(_HOT), F.sequence(F.lit(1), F.lit(spread))).otherwise(F.array(F.lit(0)))
+        lookup = lookup.withColumn(_PART, F.explode(parts)).withColumn(_HASH, hashed(F.col(_PART))).drop(_HOT, _PART)
+        part = F.when(F.col(_HOT), F.pmod(F.xxhash64(spread_by), F.lit(spread)).cast("int") + 1).otherwise(0)
+    else:
+        lookup = lookup.withColumn(_HASH, hashed(part))
+    own = F.when(_any_null(on), F.xxhash64(spread_by)).otherwise(hashed(part))
+    return df.withColumn(_HASH, own).drop(_HOT).join(lookup, [*on, _HASH], "left").drop(_HASH)
 
 
 def flag_in(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.joins import flag_in
 from recordflow.session import new_run_dir
-from recordflow.sinks.tables import overwrite_table
+from recordflow.sinks.tables import materialize, overwrite_table
 from recordflow.sources.tables import SchoolTables
 
 # Dictionary name in submissions -> (dictionary table, code column, label column).
@@ -55,9 +55,10 @@ def load_dictionary(
     """The dictionary after adding new unambiguous codes; refused codes are reported.
 
     Writes the refused codes and the rewritten dictionary (unique codes) under
-    ``folder`` and returns the dictionary read back, with ``is_new``.
+    ``folder`` and returns the dictionary read back, with ``is_new``.  A dictionary that an earlier
+    load left in ``folder`` is extended, and delivery loads into the same folder use the result.
     """
-    tables = SchoolTables(spark, root)
+    tables = SchoolTables(spark, root, folder)
     table, code_col, label_col = DICTIONARY_TABLES[dictionary]
     folder = folder or new_run_dir(spark, f"dictionary_{dictionary}")
     current = tables[table].select(F.col(code_col).alias("code"), F.col(label_col).alias("label"))
@@ -67,6 +68,7 @@ def load_dictionary(
     added = fresh.where(F.size("labels") == 1).select("code", F.col("labels")[0].alias("label"))
     overwrite_table(refused, f"{folder}/refused")
     result = current.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+    result = materialize(result, table)  # it reads the table that it replaces
     overwrite_table(result, f"{folder}/{table}")
     return spark.read.schema(result.schema).parquet(f"{folder}/{table}")
 

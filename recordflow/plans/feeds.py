@@ -74,28 +74,11 @@ FEEDS = {"students": STUDENTS, "grades": GRADES}
 
 
 def feed_lines(tables: SchoolTables, feed: Feed, batch_id: str | None = None) -> DataFrame:
-    """The feed's raw lines, optionally one delivery's (the filter reaches the scan).
-
-    Parsing is CPU-heavy, so a scan that yields fewer tasks than the cluster has
-    cores (a small table in one file) is spread over more tasks first; a large table
-    already has many splits and is left alone.
-    """
+    """The feed's raw lines, optionally one delivery's (the filter reaches the scan)."""
     lines = tables[feed.lines_table]
     if batch_id is not None:
         lines = lines.where(F.col("batch_id") == F.lit(batch_id))
-    return spread_small_scan(lines, "line_id")
-
-
-def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
-    """``df`` hash-partitioned on ``key`` over the default parallelism when its scan has fewer splits.
-
-    Hashing a unique key spreads rows evenly without the sort a round-robin
-    repartition needs to stay deterministic on retry.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    return lines
 
 
 def earliest_delivery(tables: SchoolTables, table: str = "grade_lines") -> str:

@@ -48,8 +48,8 @@ from recordflow.sinks.tables import (
     append_table,
     materialize,
     overwrite_partition,
-    overwrite_table,
     read_parquet,
+    replace_partitions,
 )
 from recordflow.session import new_run_dir
 from recordflow.sources.tables import GRADES as GRADES_SCHEMA
@@ -135,7 +135,8 @@ class LoadStore:
 
 
 def open_store(spark: SparkSession, root: str, folder: str | None = None, job: str = "load") -> LoadStore:
-    return LoadStore(SchoolTables(spark, root), folder or new_run_dir(spark, job))
+    """The tables of one load; dictionaries that were loaded into ``folder`` take the place of those in ``root``."""
+    return LoadStore(SchoolTables(spark, root, folder), folder or new_run_dir(spark, job))
 
 
 # ---------------------------------------------------------------- settling lines
@@ -321,7 +322,7 @@ def since_parents(known: DataFrame, order: Column) -> ParentCheck:
 def settle_all(store: LoadStore) -> tuple[DataFrame, DataFrame]:
     """Settled pupil and grade lines of every delivery, applied in batch_id order."""
     tables = store.tables
-    work = f"{store.folder}/_work"
+    work = new_run_dir(store.spark, "settle")
     # Checked lines are written once: settling reads them twice (survivors and
     # the join back), and parsing every line again would cost more than a write.
     pupils = validate_students(
@@ -329,8 +330,8 @@ def settle_all(store: LoadStore) -> tuple[DataFrame, DataFrame]:
         tables["class_dict"],
     )
     pupils = materialize(slim(pupils, STUDENTS), "checked_students", work)
-    pupils = materialize(settle(pupils, STUDENTS, tables["stored_students"]), "settled_students", work)
-    known = known_pupils(pupils, tables["stored_students"])
+    pupils = materialize(settle(pupils, STUDENTS, store.target(STUDENTS)), "settled_students", work)
+    known = known_pupils(pupils, store.target(STUDENTS))
     grades = validate_grades(
         typed_from_staged(staged_rows(parse_lines(feed_lines(tables, GRADES), GRADES), GRADES), GRADES),
         tables["year_dict"],
@@ -338,16 +339,20 @@ def settle_all(store: LoadStore) -> tuple[DataFrame, DataFrame]:
         since_parents(known, F.col("batch_id")),
     )
     grades = materialize(slim(grades, GRADES), "checked_grades", work)
-    grades = materialize(settle(grades, GRADES, tables["stored_grades"]), "settled_grades", work)
+    grades = materialize(settle(grades, GRADES, store.target(GRADES)), "settled_grades", work)
     return pupils, grades
 
 
 def load_every_delivery(store: LoadStore) -> DataFrame:
-    """Apply every delivery in batch_id order; write errors and targets; return counts."""
+    """Apply every delivery in batch_id order; write errors and append to the targets; return counts.
+
+    What earlier loads into the same folder appended stays and counts as stored.  Error rows are replaced for
+    the deliveries of this run only.
+    """
     pupils, grades = settle_all(store)
     for feed, settled in ((STUDENTS, pupils), (GRADES, grades)):
-        overwrite_table(error_table_rows(settled), store.errors_path(feed), ["batch_id"])
-        overwrite_table(target_rows(settled, feed), store.added_path(feed), TARGET_PARTITIONS[feed.name])
+        replace_partitions(error_table_rows(settled), settled, store.errors_path(feed), ERROR_SCHEMA, "batch_id")
+        append_table(target_rows(settled, feed), store.added_path(feed), TARGET_PARTITIONS[feed.name])
     counts = status_counts(pupils, STUDENTS, ["batch_id"]).unionByName(status_counts(grades, GRADES, ["batch_id"]))
     tables = store.tables
     batches = (

@@ -19,6 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from recordflow.operators.match import insert_if_absent
+from recordflow.sinks.tables import materialize
 
 
 def read_destination_keys(
@@ -55,9 +56,13 @@ def write_database(
     partition_column: str | None = None,
     bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Append the rows of ``df`` whose key the destination lacks; returns those rows."""
+    """Append the rows of ``df`` whose key the destination lacks; returns those rows.
+
+    They are written to the shared folder first: compared with the destination again after the append, none
+    would be new.
+    """
     stored = read_destination_keys(df, url, table, key, properties, partition_column, bounds, max_connections)
-    new = insert_if_absent(df, stored, key)
+    new = materialize(insert_if_absent(df, stored, key), "new_rows")
     (
         new.write.format("jdbc")
         .options(url=url, dbtable=table, batchsize=str(batch_size), numPartitions=str(max_connections), **properties)

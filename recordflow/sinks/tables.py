@@ -60,6 +60,18 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     _partitioned_writer(df, "append", partition_by).parquet(path)
 
 
+def replace_partitions(df: DataFrame, covered: DataFrame, path: str, schema: T.StructType, column: str) -> None:
+    """Replace the partitions of the table at ``path`` for every value of ``column`` in ``covered`` with the rows of ``df``.
+
+    All other partitions stay.  A value without rows in ``df`` loses those it had.
+    """
+    spark = df.sparkSession
+    stale = read_parquet(spark, path, schema).select(column).distinct().join(covered.select(column).distinct(), column)
+    for (value,) in stale.join(df.select(column).distinct(), column, "left_anti").toLocalIterator():
+        overwrite_partition(spark.createDataFrame([], schema), path, column, value)
+    _partitioned_writer(df, "overwrite", [column]).option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 def materialize(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Write ``df`` once and read it back, so later steps share it and its lineage is cut.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -85,6 +86,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "year_dict": YEAR_DICT,
     "grade_scale": GRADE_SCALE,
     "dictionary_entries": DICTIONARY_ENTRIES,
+    "semester_grade_lines": LINES,
     "stored_students": STUDENTS,
     "stored_grades": GRADES,
 }
@@ -95,12 +97,37 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+#: Dictionaries that schools' submissions extend; a loaded one has these columns.
+LOADED_DICTIONARIES = ("class_dict", "subject_dict")
+LOADED = T.StructType(
+    [T.StructField("code", T.StringType()), T.StructField("label", T.StringType()), T.StructField("is_new", T.BooleanType())]
+)
+
+
+def loaded_dictionary(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The dictionary that a dictionary load left in ``folder``, or None."""
+    try:
+        return spark.read.schema(LOADED).parquet(f"{folder}/{name}")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 @dataclass(frozen=True)
 class SchoolTables:
-    """The input tables of one records office, read lazily from ``root``."""
+    """The input tables of one records office, read lazily from ``root``.
+
+    A dictionary that was loaded into the folder ``loaded`` is read from there.
+    """
 
     spark: SparkSession
     root: str
+    loaded: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self.loaded and name in LOADED_DICTIONARIES:
+            rows = loaded_dictionary(self.spark, self.loaded, name)
+            if rows is not None:
+                return rows.select("code", "label").toDF(*SCHEMAS[name].names)
         return read_table(self.spark, self.root, name)

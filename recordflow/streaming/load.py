@@ -34,7 +34,6 @@ from recordflow.plans.feeds import (
     Feed,
     checked_lines_sql,
     parse_lines,
-    spread_small_scan,
     validate_grades,
     validate_students,
 )
@@ -122,7 +121,7 @@ class StreamStore:
 
 def _apply(store: StreamStore, lines: DataFrame, epoch: int, known: DataFrame | None) -> None:
     feed, tables = store.feed, store.tables
-    typed = typed_from_staged(staged_rows(parse_lines(spread_small_scan(lines, "line_id"), feed), feed), feed)
+    typed = typed_from_staged(staged_rows(parse_lines(lines, feed), feed), feed)
     if feed is STUDENTS:
         checked = validate_students(typed, tables["class_dict"])
     else:
@@ -153,16 +152,19 @@ def pupils_known_by_stream(tables: SchoolTables, pupils: StreamStore) -> DataFra
     return seen.join(stored, "student_id", "full")
 
 
-def run_stream(store: StreamStore, source: str, known: DataFrame | None = None, files_per_trigger: int = 1) -> None:
+def run_stream(store: StreamStore, source: str, known: DataFrame | None = None, files_per_trigger: int | None = None) -> None:
     """Process every line file available under ``source``, then stop.
 
+    All files are one micro-batch, whose deliveries are applied in order of arrival: a delivery may be spread over
+    files in any order, but all of them must have landed before the run.  ``files_per_trigger`` bounds a
+    micro-batch where each file holds whole deliveries and files land in order of arrival.
+
     Safe to call again: it resumes from the checkpoint and picks up new files only.
     """
-    stream = (
-        store.spark.readStream.schema(LINES)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source)
-    )
+    reader = store.spark.readStream.schema(LINES)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(source)
     query = (
         stream.writeStream.foreachBatch(lambda df, epoch: _apply(store, df, int(epoch), known))
         .option("checkpointLocation", store.checkpoint)

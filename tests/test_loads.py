@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import PLAN_DICTS, lines, write_tables
 from recordflow.plans.feeds import GRADES, STUDENTS
-from recordflow.plans.load import load_delivery, load_every_delivery, open_store
+from recordflow.plans.load import load_all_batches, load_delivery, load_every_delivery, open_store, run_load
 from recordflow.sources.tables import SchoolTables
 
 # Made-up deliveries: a pupil first sent after their grades (b1 -> b3), a grade key
@@ -112,3 +112,19 @@ def test_replay_after_stop_duplicates_nothing(spark, deliveries, tmp_path):
         assert _rows(stopped.errors(feed), err_cols) == _rows(once.errors(feed), err_cols)
         stg = ["line_id", "raw_line", "is_malformed"]
         assert _rows(stopped.staging(feed), stg) == _rows(once.staging(feed), stg)
+
+
+def test_loading_all_keeps_what_earlier_loads_appended(spark, deliveries, tmp_path):
+    """One delivery is loaded, then all deliveries of tables that hold only another one, into the same folder."""
+    import datetime as dt
+
+    folder, second = str(tmp_path / "targets"), str(tmp_path / "second")
+    run_load(spark, deliveries, "b1", folder).collect()
+    data = dict(PLAN_DICTS)
+    data["student_lines"] = lines("uczniowie.txt", {"b2": PUPILS["b2"]}, 5000)
+    data["grade_lines"] = lines("oceny.txt", {"b2": MARKS["b2"]}, 6000)
+    data["stored_students"] = [(99, "Catch All", "1A", dt.date(1900, 1, 1), "b0", dt.datetime(2023, 6, 30))]
+    load_all_batches(spark, write_tables(spark, second, data), folder).collect()
+    store = open_store(spark, second, folder)
+    assert _rows(store.added(GRADES), ["student_id", "subject_code", "grade"]) == [(10, "BIO", 3), (10, "MAT", 5), (11, "BIO", 4), (12, "MAT", 6)]
+    assert {r.batch_id for r in store.errors(GRADES).select("batch_id").distinct().collect()} == {"b1", "b2"}

@@ -87,8 +87,25 @@ def test_left_lookup_spreads_nulls_and_hot_keys(spark):
 def test_hot_key_list_is_bounded(spark):
     df = spark.range(1000).selectExpr("id % 10 AS k")
     assert sorted(r.k for r in hot_keys(df, ["k"], min_rows=100).collect()) == list(range(10))
-    with pytest.raises(ValueError):
-        hot_keys(df, ["k"], min_rows=100, max_keys=9)
+    more = df.union(spark.range(50).selectExpr("7 AS k"))
+    assert [r.k for r in hot_keys(more, ["k"], min_rows=100, max_keys=1).collect()] == [7]
+    assert hot_keys(more, ["k"], min_rows=100, max_keys=9).count() == 9
+
+
+def test_left_lookup_spreads_null_keys_over_tasks(spark):
+    big = spark.range(5000).selectExpr("id AS row_id", "CAST(NULL AS long) AS k")
+    lookup = spark.createDataFrame([(7, "seven")], "k long, name string")
+    keep = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in keep}
+    try:
+        for k, v in keep.items():
+            spark.conf.set(k, v)
+        joined = left_lookup(big, lookup, ["k"], F.col("row_id"))
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 5000 and len(sizes) == 8 and max(sizes) < 1000
 
 
 def test_insert_if_absent_and_check_exists(spark):
