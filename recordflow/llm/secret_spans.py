@@ -40,7 +40,7 @@ LEARNED = "tagged"
 #: A token: characters that secrets are made of.
 TOKEN = re.compile(r"[A-Za-z0-9+/_.=@-]+|[^\sA-Za-z0-9+/_.=@-]")
 #: A token that may belong to a secret: eight or more characters, letters and digits among them.
-SUSPECT = re.compile(r"(?=[A-Za-z0-9+/_.=@-]{8})(?=[+/_.=@0-9-]*[A-Za-z])(?=[A-Za-z+/_.=@-]*[0-9])[A-Za-z0-9+/_.=@-]+")
+SUSPECT = re.compile(r"(?<![A-Za-z0-9+/_.=@-])(?=[A-Za-z0-9+/_.=@-]{8})(?=[+/_.=@0-9-]*[A-Za-z])(?=[A-Za-z+/_.=@-]*[0-9])[A-Za-z0-9+/_.=@-]+")
 #: Words that name a secret.
 NAMES = re.compile(r"(?i)pass|secret|token|key|auth|credential|pwd|bearer")
 
