@@ -29,6 +29,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 # A block of a bucket holds about this many shingles; each document counts for DOC_COST more.
 BLOCK, DOC_COST = 1_000_000, 500
+# A group of copies is dealt over this many keys, so that no task gathers a large one.
+SPREAD = 1024
 
 _EMPTY = np.uint64(2**64 - 1)
 # Distribution function of the number of darts in a unit square (Poisson with mean 1).
@@ -185,8 +187,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         texts.mapInArrow(_sign, "doc_id long, hash1 long, hash2 long, size long, bands array<long>"), "signatures", folder
     )
     content = ["hash1", "hash2", "size"]
-    copies = signed.where("size > 0").groupBy(*content).agg(F.min("doc_id").alias("rep"))
-    ids = materialize(signed.where("size > 0").select("doc_id", *content).join(copies, content).select("doc_id", "rep"), "copies", folder)
+    worded = signed.where("size > 0").withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)))
+    parts_of_copies = materialize(worded.groupBy(*content, "salt").agg(F.min("doc_id").alias("rep")), "copies", folder)
+    copies = materialize(parts_of_copies.groupBy(*content).agg(F.min("rep").alias("rep")), "representatives", folder)
 
     reps = signed.join(copies.select(F.col("rep").alias("doc_id"), *content), ["doc_id", *content], "left_semi")
     banded = reps.select("doc_id", "size", F.explode("bands").alias("band"))
@@ -215,8 +218,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_links, "a long, b long")
     groups = connected_components(links)
 
-    found = ids.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-    return found.select("doc_id", F.coalesce("component", "rep").alias("class_id")).union(
+    # A group's result goes to each part of its copies first, and from there to the documents.
+    classes = copies.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
+        *content, F.coalesce("component", "rep").alias("class_id")
+    )
+    classes = parts_of_copies.drop("rep").join(classes, content)
+    return worded.join(classes, [*content, "salt"]).select("doc_id", "class_id").union(
         signed.where("size = 0").select("doc_id", F.col("doc_id").alias("class_id"))
     )
 
