@@ -50,11 +50,15 @@ def dictionary_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_dictionary(
-    spark: SparkSession, root: str, dictionary: str = "class", folder: str | None = None
+    spark: SparkSession,
+    root: str,
+    dictionary: str = "class",
+    folder: str | None = None,
+    submissions: str = "dictionary_entries",
 ) -> DataFrame:
     """The dictionary after adding new unambiguous codes; refused codes are reported.
 
-    Writes the refused codes and the rewritten dictionary (unique codes) under
+    Writes the codes refused from the table ``submissions`` and the rewritten dictionary (unique codes) under
     ``folder`` and returns the dictionary read back, with ``is_new``.  A dictionary that an earlier
     load left in ``folder`` is extended, and delivery loads into the same folder use the result.
     """
@@ -62,11 +66,11 @@ def load_dictionary(
     table, code_col, label_col = DICTIONARY_TABLES[dictionary]
     folder = folder or new_run_dir(spark, f"dictionary_{dictionary}")
     current = tables[table].select(F.col(code_col).alias("code"), F.col(label_col).alias("label"))
-    labels = flag_in(submitted_labels(tables["dictionary_entries"], dictionary), current, ["code"], "_held")
+    labels = flag_in(submitted_labels(tables[submissions], dictionary), current, ["code"], "_held")
     fresh = labels.where(~F.col("_held"))
     refused = fresh.where(F.size("labels") >= 2).select("code", "labels", "n_entries")
     added = fresh.where(F.size("labels") == 1).select("code", F.col("labels")[0].alias("label"))
-    overwrite_table(refused, f"{folder}/refused")
+    overwrite_table(refused, f"{folder}/refused/submissions={submissions}/dictionary={dictionary}")
     result = current.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
     result = materialize(result, table)  # it reads the table that it replaces
     overwrite_table(result, f"{folder}/{table}")

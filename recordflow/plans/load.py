@@ -350,9 +350,7 @@ def load_every_delivery(store: LoadStore) -> DataFrame:
     the deliveries of this run only.
     """
     pupils, grades = settle_all(store)
-    for feed, settled in ((STUDENTS, pupils), (GRADES, grades)):
-        replace_partitions(error_table_rows(settled), settled, store.errors_path(feed), ERROR_SCHEMA, "batch_id")
-        append_table(target_rows(settled, feed), store.added_path(feed), TARGET_PARTITIONS[feed.name])
+    write_settled(store, pupils, grades)
     counts = status_counts(pupils, STUDENTS, ["batch_id"]).unionByName(status_counts(grades, GRADES, ["batch_id"]))
     tables = store.tables
     batches = (
@@ -363,6 +361,13 @@ def load_every_delivery(store: LoadStore) -> DataFrame:
     return out.select("batch_id", "feed", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS])
 
 
+def write_settled(store: LoadStore, pupils: DataFrame, grades: DataFrame) -> None:
+    """Replace the error rows of the deliveries in settled lines, and append the new rows to the targets."""
+    for feed, settled in ((STUDENTS, pupils), (GRADES, grades)):
+        replace_partitions(error_table_rows(settled), settled, store.errors_path(feed), ERROR_SCHEMA, "batch_id")
+        append_table(target_rows(settled, feed), store.added_path(feed), TARGET_PARTITIONS[feed.name])
+
+
 # ---------------------------------------------------------------- jobs
 
 

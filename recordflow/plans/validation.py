@@ -118,7 +118,7 @@ def with_duplicates(checked: DataFrame, feed: Feed, group: Sequence[str] = DELIV
 def error_table_rows(marked_lines: DataFrame) -> DataFrame:
     """One row per line and failed rule (the error table's columns), from ``all_errors``."""
     return marked_lines.where(F.size("all_errors") > 0).select(
-        "line_id", "source_file", "raw_line", F.inline("all_errors"), "batch_id"
+        "line_id", "source_file", "line_no", "raw_line", F.inline("all_errors"), "batch_id"
     )
 
 

@@ -7,7 +7,8 @@ Parquet scan prune columns and push filters.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "year_dict": YEAR_DICT,
     "grade_scale": GRADE_SCALE,
     "dictionary_entries": DICTIONARY_ENTRIES,
+    "dictionary_updates": DICTIONARY_ENTRIES,
     "semester_grade_lines": LINES,
     "stored_students": STUDENTS,
     "stored_grades": GRADES,
@@ -118,14 +120,18 @@ def loaded_dictionary(spark: SparkSession, folder: str, name: str) -> DataFrame
 class SchoolTables:
     """The input tables of one records office, read lazily from ``root``.
 
-    A dictionary that was loaded into the folder ``loaded`` is read from there.
+    A dictionary that was loaded into the folder ``loaded`` is read from there.  Tables in ``given`` take the place of
+    those in ``root``, such as lines read from text files.
     """
 
     spark: SparkSession
     root: str
     loaded: str | None = None
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         if self.loaded and name in LOADED_DICTIONARIES:
             rows = loaded_dictionary(self.spark, self.loaded, name)
             if rows is not None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from recordflow.plans import dictionaries, documents, load, refresh, reports, sql_steps, validation
+from recordflow.plans import dictionaries, documents, history, load, refresh, reports, sql_steps, validation
 from recordflow.streaming import load as stream
 
 # (job, reference SQL) for each job that has one.
@@ -18,6 +18,7 @@ JOBS = [
     (documents.nest_grades, documents.NEST_GRADES_SQL),
     (documents.render_students, documents.RENDER_STUDENTS_SQL),
     (documents.students_without_grades, documents.STUDENTS_WITHOUT_GRADES_SQL),
+    (history.pupil_class_history, history.PUPIL_CLASS_HISTORY_SQL),
     (documents.certificate_averages, documents.CERTIFICATE_AVERAGES_SQL),
     (refresh.documents_after_load, refresh.DOCUMENTS_AFTER_LOAD_SQL),
     (refresh.documents_changed_by_batch, refresh.DOCUMENTS_CHANGED_BY_BATCH_SQL),
