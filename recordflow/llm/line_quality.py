@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.llm.rows import without_rows
 from recordflow.session import new_run_dir
 from recordflow.sinks.tables import materialize
 
@@ -72,11 +73,12 @@ def measured(docs: DataFrame) -> DataFrame:
     return docs.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
+        F.xxhash64("text").alias("text_hash"),
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"),
         n_symbols.cast("long").alias("n_symbols"),
         of_words.alias("w"),
         of_lines.alias("l"),
-    ).select("row", "doc_id", "host", "n_symbols", "w.*", "l.*")
+    ).select("row", "doc_id", "text_hash", "host", "n_symbols", "w.*", "l.*")
 
 
 def boilerplate_lines(lines: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def boilerplate_lines(lines: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def quality_measures(docs: DataFrame) -> DataFrame:
-    """Measures and verdict for each row of ``docs`` (``doc_id``, ``text``, ``source``).
+    """Measures and verdict for each row of ``docs`` (``doc_id``, ``text``, ``source``), and a hash of its text.
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in repeated runs of eight.  Other documents are
     rejected (``kept`` is false) when lines that recur all over their host make up most of them.  Groups of copies
@@ -117,14 +119,14 @@ def quality_measures(docs: DataFrame) -> DataFrame:
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             failed.alias("base_failed"),
             (~failed & (F.coalesce("lost", F.lit(0)) <= MAX_LOST * F.col("chars"))).alias("kept"),
+            "text_hash",
         )
     )
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the quality rules reject (rows without an id can't be named, and stay)."""
-    rejected = quality_measures(docs).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that the quality rules reject (rows that repeat id and text go together)."""
+    return without_rows(docs, quality_measures(docs).where("not kept"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.components import connected_components
+from recordflow.llm.rows import without_rows
 from recordflow.llm.words import hashed_words, mix, shingles, slices
 from recordflow.session import new_run_dir
 from recordflow.sinks.tables import materialize
@@ -96,11 +97,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id")[begin : begin + len(texts)].cast(pa.int64()),
+                    batch.column("text_hash")[begin : begin + len(texts)],
                     *(pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums),
                     pa.array(np.diff(first)),
                     pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel()),
                 ],
-                ["doc_id", "hash1", "hash2", "size", "bands"],
+                ["doc_id", "text_hash", "hash1", "hash2", "size", "bands"],
             )
             begin += len(texts)
 
@@ -157,8 +159,9 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block, held = None, {}
 
     def found() -> pa.RecordBatch:
-        ids = sorted(held)
-        root = linked([held[i] for i in ids]) if len(ids) > 1 else np.zeros(len(ids), int)
+        texts = sorted(held)  # an id may stand for several texts
+        ids = [i for i, _ in texts]
+        root = linked([np.frombuffer(data, np.uint64) for _, data in texts])
         pairs = [(i, ids[r]) for i, r in zip(ids, root, strict=True) if i != ids[r]]
         return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
@@ -168,23 +171,19 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(held) > 1:
                     yield found()
                 block, held = key.as_py(), {}
-            held[doc.as_py()] = np.frombuffer(data.as_buffer(), np.uint64).copy()
+            held[doc.as_py(), data.as_py()] = None
     if len(held) > 1:
         yield found()
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``class_id`` (the smallest id of its group) for every row of ``docs``.
-
-    Documents are linked when the Jaccard similarity of their five-word shingles is at least 0.8; a group holds
-    all that links connect.  Case and punctuation don't count.  A text without words (null or empty too) is alone.
-    Rows that repeat an id each get a result; a row without an id gets the group of its copies, or null.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash`` (of the text as it stands) and ``class_id`` for every row of ``docs``."""
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     texts = docs.select("doc_id", "text")
+    schema = "doc_id long, text_hash long, hash1 long, hash2 long, size long, bands array<long>"
     signed = materialize(
-        texts.mapInArrow(_sign, "doc_id long, hash1 long, hash2 long, size long, bands array<long>"), "signatures", folder
+        texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_sign, schema), "signatures", folder
     )
     content = ["hash1", "hash2", "size"]
     worded = signed.where("size > 0").withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)))
@@ -223,15 +222,33 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         *content, F.coalesce("component", "rep").alias("class_id")
     )
     classes = parts_of_copies.drop("rep").join(classes, content)
-    return worded.join(classes, [*content, "salt"]).select("doc_id", "class_id").union(
-        signed.where("size = 0").select("doc_id", F.col("doc_id").alias("class_id"))
+    return worded.join(classes, [*content, "salt"]).select("doc_id", "text_hash", "class_id").union(
+        signed.where("size = 0").select("doc_id", "text_hash", F.col("doc_id").alias("class_id"))
     )
 
 
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``class_id`` (the smallest id of its group) for every row of ``docs``.
+
+    Documents are linked when the Jaccard similarity of their five-word shingles is at least 0.8; a group holds
+    all that links connect.  Case and punctuation don't count.  A text without words (null or empty too) is alone.
+    Rows that repeat an id each get a result; a row without an id gets the group of its copies, or null.
+    """
+    return _grouped(docs).select("doc_id", "class_id")
+
+
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without near copies: of each group the document with the smallest id stays."""
-    dropped = near_duplicate_groups(docs).where("doc_id > class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without near copies: of each group the document with the smallest id stays.
+
+    A row without an id goes if a copy has one.  Of rows that repeat both id and text, one stays.
+    """
+    rows = materialize(_grouped(docs), "groups", new_run_dir(docs.sparkSession, "near-duplicates"))
+    kept = without_rows(docs, rows.where("class_id is not null and not doc_id <=> class_id"))
+    repeated = rows.groupBy("doc_id", "text_hash").agg(F.count("*").alias("n")).where("n > 1")
+    if repeated.isEmpty():
+        return kept
+    repeated = materialize(repeated, "repeated", new_run_dir(docs.sparkSession, "near-duplicates"))
+    return without_rows(kept, repeated).union(without_rows(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
