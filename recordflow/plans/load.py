@@ -320,7 +320,7 @@ def since_parents(known: DataFrame, order: Column) -> ParentCheck:
 
 
 def settle_all(store: LoadStore) -> tuple[DataFrame, DataFrame]:
-    """Settled pupil and grade lines of every delivery, applied in batch_id order."""
+    """Settled pupil and grade lines of every delivery, applied in batch_id order, without their raw text."""
     tables = store.tables
     work = new_run_dir(store.spark, "settle")
     # Checked lines are written once: settling reads them twice (survivors and
@@ -329,7 +329,7 @@ def settle_all(store: LoadStore) -> tuple[DataFrame, DataFrame]:
         typed_from_staged(staged_rows(parse_lines(feed_lines(tables, STUDENTS), STUDENTS), STUDENTS), STUDENTS),
         tables["class_dict"],
     )
-    pupils = materialize(slim(pupils, STUDENTS), "checked_students", work)
+    pupils = materialize(slim(pupils, STUDENTS).drop("raw_line"), "checked_students", work)
     pupils = materialize(settle(pupils, STUDENTS, store.target(STUDENTS)), "settled_students", work)
     known = known_pupils(pupils, store.target(STUDENTS))
     grades = validate_grades(
@@ -338,7 +338,7 @@ def settle_all(store: LoadStore) -> tuple[DataFrame, DataFrame]:
         tables["subject_dict"],
         since_parents(known, F.col("batch_id")),
     )
-    grades = materialize(slim(grades, GRADES), "checked_grades", work)
+    grades = materialize(slim(grades, GRADES).drop("raw_line"), "checked_grades", work)
     grades = materialize(settle(grades, GRADES, store.target(GRADES)), "settled_grades", work)
     return pupils, grades
 
@@ -362,9 +362,14 @@ def load_every_delivery(store: LoadStore) -> DataFrame:
 
 
 def write_settled(store: LoadStore, pupils: DataFrame, grades: DataFrame) -> None:
-    """Replace the error rows of the deliveries in settled lines, and append the new rows to the targets."""
+    """Replace the error rows of the deliveries in settled lines, and append the new rows to the targets.
+
+    Only rejected lines need their raw text, which is fetched from the received lines.
+    """
     for feed, settled in ((STUDENTS, pupils), (GRADES, grades)):
-        replace_partitions(error_table_rows(settled), settled, store.errors_path(feed), ERROR_SCHEMA, "batch_id")
+        raw = feed_lines(store.tables, feed).select("line_id", "raw_line")
+        rejected = settled.where(F.col("status") == "rejected").join(raw, "line_id")
+        replace_partitions(error_table_rows(rejected), settled, store.errors_path(feed), ERROR_SCHEMA, "batch_id")
         append_table(target_rows(settled, feed), store.added_path(feed), TARGET_PARTITIONS[feed.name])
 
 

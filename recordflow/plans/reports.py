@@ -7,7 +7,7 @@ a code or pupil id that occurs on millions of lines costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.joins import flag_in, left_lookup
@@ -83,19 +83,16 @@ def unknown_code_report(spark: SparkSession, root: str) -> DataFrame:
     tables = SchoolTables(spark, root)
     pupils = checked_students(tables)
     grades = checked_grades(tables, pupils=pupils)
-    parts = []
-    for checked, columns in ((pupils, ["class_code"]), (grades, ["school_year", "subject_code"])):
-        for column in columns:
-            hit = F.exists("errors", lambda e: (e["error_code"] == "UNKNOWN_CODE") & (e["column_name"] == column))
-            parts.append(
-                checked.where(hit).select(
-                    F.lit(CODE_DICTIONARIES[column]).alias("dictionary"),
-                    F.col(column).alias("code"),
-                    "batch_id",
-                    "received_at",
-                )
-            )
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+    def unknown(checked: DataFrame, columns: list[str]) -> DataFrame:
+        """A row for each unknown code of a feed, from one pass over its lines."""
+        named = lambda value: F.coalesce(*[F.when(F.col("column_name") == c, value(c)) for c in columns])
+        failed = checked.select("batch_id", "received_at", *columns, F.inline("errors"))
+        return failed.where(F.col("error_code") == "UNKNOWN_CODE").select(
+            named(lambda c: F.lit(CODE_DICTIONARIES[c])).alias("dictionary"), named(F.col).alias("code"), "batch_id", "received_at"
+        )
+
+    rows = unknown(pupils, ["class_code"]).unionByName(unknown(grades, ["school_year", "subject_code"]))
     return rows.groupBy("dictionary", "code").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("batch_id").alias("n_batches"),
@@ -190,33 +187,34 @@ def target_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     grade_key = F.concat_ws("|", F.col("student_id").cast("string"), "school_year", "subject_code")
     pupil_key = F.col("student_id").cast("string")
 
-    def violation(df: DataFrame, table: str, check: str, column: str | None, key) -> DataFrame:
+    def violations(df: DataFrame, table: str, key: Column, checks: list[tuple[Column, str, str | None]]) -> DataFrame:
+        """A row for each failed check of ``checks`` (condition, name, column) and row of ``df``."""
+        failed = F.array(*[
+            F.when(wrong, F.struct(F.lit(check).alias("check_name"), F.lit(column).cast("string").alias("column_name")))
+            for wrong, check, column in checks
+        ])
         return df.select(
-            F.lit(table).alias("table_name"),
-            F.lit(check).alias("check_name"),
-            F.lit(column).cast("string").alias("column_name"),
-            key.alias("row_key"),
+            F.lit(table).alias("table_name"), key.alias("row_key"), F.inline(F.filter(failed, lambda x: x.isNotNull()))
         )
 
-    dup_students = students.groupBy("student_id").count().where(F.col("count") > 1)
-    dup_grades = grades.groupBy(*GRADES.key).count().where(F.col("count") > 1)
-    orphans = flag_in(grades, students.select("student_id"), ["student_id"], "_ok", F.col("grade")).where(~F.col("_ok"))
-    classes = flag_in(students, tables["class_dict"].select("class_code"), ["class_code"], "_ok").where(~F.col("_ok"))
-    subjects = flag_in(grades, tables["subject_dict"].select("subject_code"), ["subject_code"], "_ok").where(~F.col("_ok"))
-    years = flag_in(grades, tables["year_dict"].select("school_year"), ["school_year"], "_ok").where(~F.col("_ok"))
-    out_of_range = grades.where(~F.coalesce(F.col("grade").between(GRADE_MIN, GRADE_MAX), F.lit(False)))
-    parts = [
-        violation(dup_students, "stored_students", "duplicate_key", None, pupil_key),
-        violation(dup_grades, "stored_grades", "duplicate_key", None, grade_key),
-        violation(orphans, "stored_grades", "unknown_parent", "student_id", grade_key),
-        violation(classes, "stored_students", "unknown_code", "class_code", pupil_key),
-        violation(subjects, "stored_grades", "unknown_code", "subject_code", grade_key),
-        violation(years, "stored_grades", "unknown_code", "school_year", grade_key),
-        violation(out_of_range, "stored_grades", "out_of_range", "grade", grade_key),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    repeated = [(F.col("count") > 1, "duplicate_key", None)]
+    out_of_range = ~F.coalesce(F.col("grade").between(GRADE_MIN, GRADE_MAX), F.lit(False))
+    checked_pupils = flag_in(students, tables["class_dict"].select("class_code"), ["class_code"], "_class")
+    checked = flag_in(grades, students.select("student_id"), ["student_id"], "_pupil", F.col("grade"))
+    checked = flag_in(checked, tables["subject_dict"].select("subject_code"), ["subject_code"], "_subject")
+    checked = flag_in(checked, tables["year_dict"].select("school_year"), ["school_year"], "_year")
+    out = (
+        violations(students.groupBy("student_id").count(), "stored_students", pupil_key, repeated)
+        .unionByName(violations(checked_pupils, "stored_students", pupil_key, [(~F.col("_class"), "unknown_code", "class_code")]))
+        .unionByName(violations(grades.groupBy(*GRADES.key).count(), "stored_grades", grade_key, repeated))
+        .unionByName(violations(checked, "stored_grades", grade_key, [
+            (~F.col("_pupil"), "unknown_parent", "student_id"),
+            (~F.col("_subject"), "unknown_code", "subject_code"),
+            (~F.col("_year"), "unknown_code", "school_year"),
+            (out_of_range, "out_of_range", "grade"),
+        ]))
+        .select("table_name", "check_name", "column_name", "row_key")
+    )
     return out.distinct()
 
 
