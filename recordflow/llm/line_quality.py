@@ -18,10 +18,11 @@ from recordflow.sinks.tables import materialize
 MIN_WORDS = 20
 MAX_REPEATED = 0.3
 WINDOW = 8
-# A line is boilerplate if it stands in this many documents of a host, which is at least this share of them ...
+# A line is boilerplate if it stands in this many documents of a host, near copies counted once, which is at least this share of them.
 MIN_LINE_DOCS, MIN_LINE_SHARE = 20, 0.01
-# ... and their lengths differ this much (standard deviation of the logarithm); copies of one text are alike in length.
-MIN_SPREAD = 0.4
+# Documents are compared by runs of five words, long ones by this many with the smallest hashes.  One with more than
+# this share of runs of its own is no near copy (a similarity of 0.8 leaves each copy about 6 %).
+RUN, RUNS, OWN = 5, 64, 0.1
 # A document is depleted if boilerplate makes up more than this share of its distinct lines' characters.
 MAX_LOST = 0.7
 
@@ -54,11 +55,22 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
     return F.when(F.size(words) <= window, 0).otherwise(let(runs, counted))
 
 
+def sketch(words: Column) -> Column:
+    """The smallest hashes of the different runs of ``RUN`` words; a shorter text is one run."""
+
+    def smallest(hashes: Column) -> Column:
+        starts = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - (RUN - 1), F.lit(1)))
+        runs = F.transform(starts, lambda x, i: F.xxhash64(x, *(F.get(hashes, i + k) for k in range(1, RUN))))
+        return F.slice(F.sort_array(F.array_distinct(runs)), 1, RUNS)
+
+    return let(F.transform(words, lambda x: F.xxhash64(x)), smallest)
+
+
 def measured(docs: DataFrame) -> DataFrame:
-    """Measures of each row of ``docs``, and its distinct lines in lower case as hashes with lengths."""
+    """Measures of each row of ``docs``, a sketch of its words, and its distinct lines in lower case as hashes with lengths."""
     text = F.coalesce("text", F.lit(""))
-    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
-    of_words = let(words, lambda w: F.struct(
+    words_of = lambda x: F.array_remove(F.split(x, r"[\x20\x09-\x0D]+"), "")
+    of_words = let(words_of(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
         repeated_words(w).cast("long").alias("n_repeat_words"),
@@ -77,19 +89,37 @@ def measured(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"),
         n_symbols.cast("long").alias("n_symbols"),
         of_words.alias("w"),
+        let(words_of(F.lower(text)), sketch).alias("runs"),
         of_lines.alias("l"),
-    ).select("row", "doc_id", "text_hash", "host", "n_symbols", "w.*", "l.*")
+    ).select("row", "doc_id", "text_hash", "host", "n_symbols", "runs", "w.*", "l.*")
+
+
+def near_copies(each: DataFrame) -> DataFrame:
+    """For each ``row`` of ``each`` (``host``, ``runs``) how many rows of its host have nearly all its runs, itself included."""
+    runs = each.select("row", "host", F.explode("runs").alias("run"))
+    shared = runs.groupBy("host", "run").agg(F.count("*").alias("n")).where("n > 1")
+    return (
+        runs.join(shared, ["host", "run"], "left")
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(F.coalesce("n", F.lit(1)))).alias("n"))
+        .select("row", F.get("n", F.floor(F.size("n") * OWN).cast("int")).alias("copies"))
+    )
 
 
-def boilerplate_lines(lines: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``host`` and ``line`` of lines that recur in many documents of different lengths.
+def boilerplate_lines(each: DataFrame, folder: str) -> DataFrame:
+    """``host`` and ``line`` of lines that recur in many documents of a host which are not copies of each other.
 
-    ``lines`` has a row for each distinct line of a document, with the document's ``n_words``; ``hosts`` counts documents.
+    Each document counts as its share of its group of near copies, so that a group counts about once, whatever its size.
     """
+    lines = each.select("row", "host", F.explode("lines.line").alias("line"))
+    often = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_LINE_DOCS).drop("n")
+    places = materialize(lines.join(often, ["host", "line"]), "places", folder)
+    copies = near_copies(each.join(places.select("row").distinct(), "row", "left_semi"))
+    hosts = each.groupBy("host").agg(F.count("*").alias("docs"))
     return (
-        lines.groupBy("host", "line")
-        .agg(F.count("*").alias("n"), F.stddev_pop(F.log(F.col("n_words") + 1.0)).alias("spread"))
-        .where((F.col("n") >= MIN_LINE_DOCS) & (F.col("spread") >= MIN_SPREAD))
+        places.join(copies, "row")
+        .groupBy("host", "line").agg(F.round(F.sum(1 / F.col("copies")), 6).alias("n"))
+        .where(F.col("n") >= MIN_LINE_DOCS)
         .join(hosts, "host")
         .where(F.col("n") >= MIN_LINE_SHARE * F.col("docs"))
         .select("host", "line")
@@ -100,20 +130,19 @@ def quality_measures(docs: DataFrame) -> DataFrame:
     """Measures and verdict for each row of ``docs`` (``doc_id``, ``text``, ``source``), and a hash of its text.
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in repeated runs of eight.  Other documents are
-    rejected (``kept`` is false) when lines that recur all over their host make up most of them.  Groups of copies
-    don't count as such; near-duplicate removal deals with them.  A null text has no words; rows
+    rejected (``kept`` is false) when lines that recur all over their host make up most of them.  A group of near copies
+    counts as one document there; near-duplicate removal deals with it.  A null text has no words; rows
     without a source count as one host.  Repeated rows and ids each get their own verdict.
     """
     folder = new_run_dir(docs.sparkSession, "quality")
     each = materialize(measured(docs), "measures", folder)
-    lines = each.select("row", "host", "n_words", F.inline("lines"))
-    hosts = each.groupBy("host").agg(F.count("*").alias("docs"))
-    common = materialize(boilerplate_lines(lines, hosts), "boilerplate", folder)
+    lines = each.select("row", "host", F.inline("lines"))
+    common = materialize(boilerplate_lines(each, folder), "boilerplate", folder)
     lost = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("chars").alias("lost"))
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a + x["chars"])
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return (
-        each.withColumn("chars", chars).drop("lines")
+        each.withColumn("chars", chars).drop("lines", "runs")
         .join(lost, "row", "left")
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
