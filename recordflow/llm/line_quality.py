@@ -18,8 +18,8 @@ from recordflow.sinks.tables import materialize
 MIN_WORDS = 20
 MAX_REPEATED = 0.3
 WINDOW = 8
-# A line is boilerplate if it stands in this many documents of a host, near copies counted once, which is at least this share of them.
-MIN_LINE_DOCS, MIN_LINE_SHARE = 20, 0.01
+# A line is boilerplate if it stands in this many documents of a host, near copies counted once, however large the host is.
+MIN_LINE_DOCS = 20
 # Documents are compared by runs of five words, long ones by this many with the smallest hashes.  One with more than
 # this share of runs of its own is no near copy (a similarity of 0.8 leaves each copy about 6 %).
 RUN, RUNS, OWN = 5, 64, 0.1
@@ -115,13 +115,10 @@ def boilerplate_lines(each: DataFrame, folder: str) -> DataFrame:
     often = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_LINE_DOCS).drop("n")
     places = materialize(lines.join(often, ["host", "line"]), "places", folder)
     copies = near_copies(each.join(places.select("row").distinct(), "row", "left_semi"))
-    hosts = each.groupBy("host").agg(F.count("*").alias("docs"))
     return (
         places.join(copies, "row")
         .groupBy("host", "line").agg(F.round(F.sum(1 / F.col("copies")), 6).alias("n"))
         .where(F.col("n") >= MIN_LINE_DOCS)
-        .join(hosts, "host")
-        .where(F.col("n") >= MIN_LINE_SHARE * F.col("docs"))
         .select("host", "line")
     )
 
