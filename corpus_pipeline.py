@@ -16,7 +16,7 @@ from recordflow.session import new_run_dir
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules accept."""
+    """Documents that the quality rules accept, without boilerplate lines."""
     return line_quality.keep_good(docs)
 
 

@@ -11,7 +11,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.rows import without_rows
 from recordflow.session import new_run_dir
 from recordflow.sinks.tables import materialize
 
@@ -35,6 +34,20 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def host_of(source: Column | str) -> Column:
+    """The host a document counts for; rows without a source share one."""
+    return F.coalesce(F.col(source).cast("string"), F.lit(""))
+
+
+def plain(line: Column) -> Column:
+    """``line`` as it is compared with others: in lower case, without space around it."""
+    return F.lower(F.btrim(line, F.lit(SPACE)))
+
+
+def line_hash(line: Column) -> Column:
+    return F.xxhash64(plain(line))
+
+
 def repeated_words(words: Column, window: int = WINDOW) -> Column:
     """How many of ``words`` lie in a run of ``window`` words that stands in the list twice or more."""
 
@@ -76,7 +89,7 @@ def measured(docs: DataFrame) -> DataFrame:
         repeated_words(w).cast("long").alias("n_repeat_words"),
     ))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
-    distinct = lambda x: F.array_distinct(F.transform(x, lambda y: F.lower(F.btrim(y, F.lit(SPACE)))))
+    distinct = lambda x: F.array_distinct(F.transform(x, plain))
     of_lines = let(lines, lambda x: F.struct(
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         F.transform(distinct(x), lambda y: F.struct(F.xxhash64(y).alias("line"), F.char_length(y).alias("chars"))).alias("lines"),
@@ -86,7 +99,7 @@ def measured(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
-        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"),
+        host_of("source").alias("host"),
         n_symbols.cast("long").alias("n_symbols"),
         of_words.alias("w"),
         let(words_of(F.lower(text)), sketch).alias("runs"),
@@ -123,19 +136,13 @@ def boilerplate_lines(each: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def quality_measures(docs: DataFrame) -> DataFrame:
-    """Measures and verdict for each row of ``docs`` (``doc_id``, ``text``, ``source``), and a hash of its text.
-
-    ``base_failed``: fewer than 20 words, or over 30 % of them in repeated runs of eight.  Other documents are
-    rejected (``kept`` is false) when lines that recur all over their host make up most of them.  A group of near copies
-    counts as one document there; near-duplicate removal deals with it.  A null text has no words; rows
-    without a source count as one host.  Repeated rows and ids each get their own verdict.
-    """
+def assessed(docs: DataFrame) -> DataFrame:
+    """What ``quality_measures`` returns, with each row's ``host`` and the hashes of its ``boilerplate`` lines (null: none)."""
     folder = new_run_dir(docs.sparkSession, "quality")
     each = materialize(measured(docs), "measures", folder)
     lines = each.select("row", "host", F.inline("lines"))
     common = materialize(boilerplate_lines(each, folder), "boilerplate", folder)
-    lost = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("chars").alias("lost"))
+    lost = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("chars").alias("lost"), F.collect_list("line").alias("boilerplate"))
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a + x["chars"])
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return (
@@ -145,14 +152,43 @@ def quality_measures(docs: DataFrame) -> DataFrame:
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             failed.alias("base_failed"),
             (~failed & (F.coalesce("lost", F.lit(0)) <= MAX_LOST * F.col("chars"))).alias("kept"),
-            "text_hash",
+            "text_hash", "host", "boilerplate",
         )
     )
 
 
+def quality_measures(docs: DataFrame) -> DataFrame:
+    """Measures and verdict for each row of ``docs`` (``doc_id``, ``text``, ``source``), and a hash of its text.
+
+    All measures are of the whole text, boilerplate included.
+    ``base_failed``: fewer than 20 words, or over 30 % of them in repeated runs of eight.  Other documents are
+    rejected (``kept`` is false) when lines that recur all over their host make up most of them.  A group of near copies
+    counts as one document there; near-duplicate removal deals with it.  A null text has no words; rows
+    without a source count as one host.  Repeated rows and ids each get their own verdict.
+    """
+    return assessed(docs).drop("host", "boilerplate")
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that the quality rules reject (rows that repeat id and text go together)."""
-    return without_rows(docs, quality_measures(docs).where("not kept"))
+    """``docs`` without the rows that the quality rules reject, and without boilerplate lines in the ``text`` of the others."""
+    changed = (
+        assessed(docs).where("not kept or boilerplate is not null")
+        .select("doc_id", "text_hash", "host", "kept", "boilerplate").dropDuplicates(["doc_id", "text_hash", "host"])
+    )
+    left, right = docs.alias("docs"), changed.alias("changed")
+    same = (
+        F.col("docs.doc_id").eqNullSafe(F.col("changed.doc_id"))
+        & (F.xxhash64("docs.text") == F.col("changed.text_hash"))
+        & (host_of("docs.source") == F.col("changed.host"))
+    )
+    drop = F.col("changed.boilerplate")
+    lines = F.filter(F.split("docs.text", "\n"), lambda x: ~F.array_contains(drop, line_hash(x)))
+    text = F.when(drop.isNull(), F.col("docs.text")).otherwise(F.array_join(lines, "\n")).alias("text")
+    return (
+        left.join(right, same, "left")
+        .where(F.coalesce("changed.kept", F.lit(True)))
+        .select([text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns])
+    )
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
