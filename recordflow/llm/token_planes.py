@@ -53,13 +53,14 @@ class WordEncoder(dict):
     """Encodes texts with a byte-level BPE tokenizer, each different word once.
 
     Maps a word, with the space before it, to its ids as little-endian unsigned 32-bit integers.  The tokenizer
-    splits a text before it merges anything, so the ids of the parts are the ids of the text.
+    splits a text before it merges anything, so the ids of the parts are the ids of the text.  Texts that hold one of
+    the tokenizer's added tokens, which it looks for before the split, are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
@@ -75,6 +76,8 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(t in text for t in self.added):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(self) > REMEMBERED:
             self.older = dict(self)
             self.clear()
