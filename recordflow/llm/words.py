@@ -76,10 +76,10 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         begin = end
 
 
-def word_bounds(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where words begin and end; a word never runs over the end of its text."""
+def word_bounds(raw: np.ndarray, at: np.ndarray, fold: np.ndarray = FOLD) -> tuple[np.ndarray, np.ndarray]:
+    """Where words (runs of bytes that ``fold`` keeps) begin and end; a word never runs over the end of its text."""
     inside = np.zeros(len(raw) + 2, bool)
-    inside[1:-1] = FOLD[raw] != 0
+    inside[1:-1] = fold[raw] != 0
     begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     begins[at] = inside[at + 1]
     ends[at] = inside[at]
