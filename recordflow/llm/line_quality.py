@@ -21,7 +21,7 @@ WINDOW = 8
 MIN_LINE_DOCS = 20
 # Documents are compared by runs of five words, long ones by this many with the smallest hashes.  One with more than
 # this share of runs of its own is no near copy (a similarity of 0.8 leaves each copy about 6 %).
-RUN, RUNS, OWN = 5, 64, 0.1
+RUN, RUNS, OWN = 5, 32, 0.1
 # A document is depleted if boilerplate makes up more than this share of its distinct lines' characters.
 MAX_LOST = 0.7
 
@@ -79,10 +79,14 @@ def sketch(words: Column) -> Column:
     return let(F.transform(words, lambda x: F.xxhash64(x)), smallest)
 
 
+def words_of(text: Column) -> Column:
+    """The words of ``text``: runs of characters other than ASCII white space."""
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """Measures of each row of ``docs``, a sketch of its words, and its distinct lines in lower case as hashes with lengths."""
     text = F.coalesce("text", F.lit(""))
-    words_of = lambda x: F.array_remove(F.split(x, r"[\x20\x09-\x0D]+"), "")
     of_words = let(words_of(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
@@ -108,41 +112,37 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def near_copies(each: DataFrame) -> DataFrame:
-    """For each ``row`` of ``each`` (``host``, ``runs``) how many rows of its host have nearly all its runs, itself included."""
-    runs = each.select("row", "host", F.explode("runs").alias("run"))
-    shared = runs.groupBy("host", "run").agg(F.count("*").alias("n")).where("n > 1")
-    return (
-        runs.join(shared, ["host", "run"], "left")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.coalesce("n", F.lit(1)))).alias("n"))
-        .select("row", F.get("n", F.floor(F.size("n") * OWN).cast("int")).alias("copies"))
-    )
+    """``row`` and ``copies`` for rows of ``each`` (``host``, ``runs``) whose runs nearly all stand in other rows of their host too.
+
+    ``copies`` is how many rows have nearly all of them, the row itself included.
+    """
+    runs = each.select("row", F.size("runs").alias("size"), F.explode("runs").alias("run"), "host")
+    runs = runs.select("row", "size", F.xxhash64("host", "run").alias("run"))
+    shared = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    found = runs.join(shared, "run").groupBy("row", "size").agg(F.sort_array(F.collect_list("n")).alias("n"))
+    # Runs that stand nowhere else come first.
+    place = F.floor(F.col("size") * OWN) - (F.col("size") - F.size("n"))
+    return found.where(place >= 0).select("row", F.get("n", place.cast("int")).alias("copies"))
 
 
-def boilerplate_lines(each: DataFrame, folder: str) -> DataFrame:
-    """``host`` and ``line`` of lines that recur in many documents of a host which are not copies of each other.
+def boilerplate_lines(each: DataFrame) -> DataFrame:
+    """The ``key`` (hash of host and line) of lines that recur in many documents of a host which are not copies of each other.
 
     Each document counts as its share of its group of near copies, so that a group counts about once, whatever its size.
     """
-    lines = each.select("row", "host", F.explode("lines.line").alias("line"))
-    often = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_LINE_DOCS).drop("n")
-    places = materialize(lines.join(often, ["host", "line"]), "places", folder)
-    copies = near_copies(each.join(places.select("row").distinct(), "row", "left_semi"))
-    return (
-        places.join(copies, "row")
-        .groupBy("host", "line").agg(F.round(F.sum(1 / F.col("copies")), 6).alias("n"))
-        .where(F.col("n") >= MIN_LINE_DOCS)
-        .select("host", "line")
-    )
+    weight = (1 / F.coalesce("copies", F.lit(1))).alias("weight")
+    lines = each.select("row", "host", "lines.line").join(near_copies(each), "row", "left").select(weight, "host", F.explode("line").alias("line"))
+    lines = lines.select("weight", F.xxhash64("host", "line").alias("key"))
+    return lines.groupBy("key").agg(F.round(F.sum("weight"), 6).alias("n")).where(F.col("n") >= MIN_LINE_DOCS).select("key")
 
 
 def assessed(docs: DataFrame) -> DataFrame:
     """What ``quality_measures`` returns, with each row's ``host`` and the hashes of its ``boilerplate`` lines (null: none)."""
     folder = new_run_dir(docs.sparkSession, "quality")
     each = materialize(measured(docs), "measures", folder)
-    lines = each.select("row", "host", F.inline("lines"))
-    common = materialize(boilerplate_lines(each, folder), "boilerplate", folder)
-    lost = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("chars").alias("lost"), F.collect_list("line").alias("boilerplate"))
+    common = materialize(boilerplate_lines(each), "boilerplate", folder)
+    lines = each.select("row", "host", F.inline("lines")).withColumn("key", F.xxhash64("host", "line"))
+    lost = lines.join(common, "key").groupBy("row").agg(F.sum("chars").alias("lost"), F.collect_list("line").alias("boilerplate"))
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a + x["chars"])
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return (
@@ -170,7 +170,10 @@ def quality_measures(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that the quality rules reject, and without boilerplate lines in the ``text`` of the others."""
+    """``docs`` without the rows that the quality rules reject, and without boilerplate lines in the ``text`` of the others.
+
+    Rows whose texts have fewer than 20 words without those lines go as well.
+    """
     changed = (
         assessed(docs).where("not kept or boilerplate is not null")
         .select("doc_id", "text_hash", "host", "kept", "boilerplate").dropDuplicates(["doc_id", "text_hash", "host"])
@@ -183,11 +186,12 @@ def keep_good(docs: DataFrame) -> DataFrame:
     )
     drop = F.col("changed.boilerplate")
     lines = F.filter(F.split("docs.text", "\n"), lambda x: ~F.array_contains(drop, line_hash(x)))
-    text = F.when(drop.isNull(), F.col("docs.text")).otherwise(F.array_join(lines, "\n")).alias("text")
+    text = F.when(drop.isNull(), F.col("docs.text")).otherwise(F.array_join(lines, "\n"))
+    enough = drop.isNull() | (F.size(words_of(text)) >= MIN_WORDS)
     return (
         left.join(right, same, "left")
-        .where(F.coalesce("changed.kept", F.lit(True)))
-        .select([text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns])
+        .where(F.coalesce("changed.kept", F.lit(True)) & enough)
+        .select([text.alias("text") if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns])
     )
 
 
