@@ -1,4 +1,4 @@
-"""Render rows as JSON documents (render_json)."""
+"""Render rows as JSON documents."""
 
 from __future__ import annotations
 
@@ -19,8 +19,3 @@ def json_document(fields: Sequence[str | Column], pretty: bool = False) -> Colum
         options["pretty"] = "true"
     cols = [F.col(f) if isinstance(f, str) else f for f in fields]
     return F.to_json(F.struct(*cols), options)
-
-
-def render_json(df, fields: Sequence[str | Column], pretty: bool = False, name: str = "document"):
-    """``df`` with a ``name`` column holding each row's JSON document."""
-    return df.withColumn(name, json_document(fields, pretty))

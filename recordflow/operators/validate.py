@@ -63,9 +63,3 @@ def validate_records(
     if malformed is not None:
         errors = F.when(malformed, F.array(error(malformed_code, None))).otherwise(errors)
     return df.withColumn("errors", errors.cast(ERRORS))
-
-
-def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows without errors, rows with at least one error)."""
-    ok = F.size("errors") == 0
-    return df.where(ok), df.where(~ok)

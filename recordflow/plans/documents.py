@@ -4,8 +4,7 @@ Plan, in the order that keeps shuffles small:
 
 1. restrict grades to the year (the filter reaches the Parquet scan; a target
    written partitioned by ``school_year`` is pruned to one directory);
-2. add subject names and grade labels from the small dictionaries (broadcast
-   after a size check);
+2. add subject names and grade labels from the small dictionaries;
 3. nest each pupil's grades into a sorted list (one shuffle, by pupil and year);
 4. join the pupil's attributes and class name, then render compact JSON.
 

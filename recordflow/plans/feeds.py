@@ -22,8 +22,6 @@ from recordflow.operators.parse import read_text_records, spread_fields
 from recordflow.operators.validate import Rule, validate_records
 from recordflow.sources.tables import SchoolTables
 
-LINEAGE = ["line_id", "batch_id", "source_file", "line_no", "received_at", "raw_line"]
-
 # The lowest and highest grade of the Polish school scale.
 GRADE_MIN, GRADE_MAX = 1, 6
 
@@ -70,8 +68,6 @@ GRADES = Feed(
     target_table="stored_grades",
 )
 
-FEEDS = {"students": STUDENTS, "grades": GRADES}
-
 
 def feed_lines(tables: SchoolTables, feed: Feed, batch_id: str | None = None) -> DataFrame:
     """The feed's raw lines, optionally one delivery's (the filter reaches the scan)."""

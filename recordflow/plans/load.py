@@ -123,7 +123,8 @@ class LoadStore:
         return read_parquet(self.spark, self.staging_path(feed), staged_schema(feed))
 
     def errors(self, feed: Feed) -> DataFrame:
-        return read_parquet(self.spark, self.errors_path(feed), ERROR_SCHEMA)
+        """The error rows; a row without a line only says that its delivery has no errors."""
+        return read_parquet(self.spark, self.errors_path(feed), ERROR_SCHEMA).where("line_id is not null")
 
     def added(self, feed: Feed) -> DataFrame:
         schema = TARGET_SCHEMAS[feed.name]
@@ -227,17 +228,15 @@ def stage(store: LoadStore, feed: Feed, batch_id: str) -> DataFrame:
 def _finish_feed(store: LoadStore, feed: Feed, checked: DataFrame, batch_id: str) -> dict:
     """Settle the delivery's lines, write its errors, fix its counts, then append its new rows.
 
-    The settled lines feed three actions, so they are kept for the duration of
-    the step and released afterwards; a lost executor's share is recomputed from
-    the staging table.  One delivery is small, so the cache fills on first use.
+    Checked and settled lines each have several readers, so both are written to the shared folder: lines are validated once, and
+    a lost executor costs no finished step.
     """
-    settled = settle(checked, feed, relevant_target(store, feed, checked), order=None).persist()
-    try:
-        overwrite_partition(error_table_rows(settled), store.errors_path(feed), "batch_id", batch_id)
-        counts = status_counts(settled, feed).first().asDict()
-        append_table(target_rows(settled, feed), store.added_path(feed), TARGET_PARTITIONS[feed.name])
-    finally:
-        settled.unpersist()
+    work = new_run_dir(store.spark, "delivery")
+    checked = materialize(slim(checked, feed), "checked", work)
+    settled = materialize(settle(checked, feed, relevant_target(store, feed, checked), order=None), "settled", work)
+    overwrite_partition(error_table_rows(settled), store.errors_path(feed), "batch_id", batch_id)
+    counts = status_counts(settled, feed).first().asDict()
+    append_table(target_rows(settled, feed), store.added_path(feed), TARGET_PARTITIONS[feed.name])
     return counts
 
 

@@ -8,7 +8,6 @@ rows (overwriting dynamic partitions with an empty result would).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -63,13 +62,12 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 def replace_partitions(df: DataFrame, covered: DataFrame, path: str, schema: T.StructType, column: str) -> None:
     """Replace the partitions of the table at ``path`` for every value of ``column`` in ``covered`` with the rows of ``df``.
 
-    All other partitions stay.  A value without rows in ``df`` loses those it had.
+    All other partitions stay.  One write replaces them all, however many there are: a value without rows in ``df`` gets one in
+    which all other columns are NULL, so that it loses the rows it had.  Readers leave such rows out.
     """
-    spark = df.sparkSession
-    stale = read_parquet(spark, path, schema).select(column).distinct().join(covered.select(column).distinct(), column)
-    for (value,) in stale.join(df.select(column).distinct(), column, "left_anti").toLocalIterator():
-        overwrite_partition(spark.createDataFrame([], schema), path, column, value)
-    _partitioned_writer(df, "overwrite", [column]).option("partitionOverwriteMode", "dynamic").parquet(path)
+    empty = covered.select(column).distinct().join(df.select(column).distinct(), column, "left_anti")
+    rows = df.select(*schema.names).unionByName(empty, allowMissingColumns=True)
+    _partitioned_writer(rows, "overwrite", [column]).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def materialize(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
@@ -84,6 +82,7 @@ def materialize(df: DataFrame, name: str, folder: str | None = None) -> DataFram
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
+
 # Error table rows: one per line and failed rule, partitioned by batch_id.
 ERROR_SCHEMA = T.StructType(
     [
@@ -96,16 +95,3 @@ ERROR_SCHEMA = T.StructType(
         T.StructField("batch_id", T.StringType()),
     ]
 )
-
-
-def kept(df: DataFrame) -> DataFrame:
-    """``df`` persisted and filled now, for several consumers within one step.
-
-    Filling it before use matters: adaptive execution starts the shuffles of all
-    consumers at once, and each would otherwise compute ``df`` again while the
-    cache is still empty.  Release with ``unpersist()`` when the step ends; a lost
-    executor's blocks are recomputed from the lineage.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df

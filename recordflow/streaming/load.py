@@ -40,13 +40,14 @@ from recordflow.plans.feeds import (
 from recordflow.plans.load import (
     settle,
     since_parents,
+    slim,
     staged_rows,
     status_sql,
     typed_from_staged,
 )
 from recordflow.session import new_run_dir
 from recordflow.plans.validation import error_table_rows
-from recordflow.sinks.tables import kept, overwrite_partition, read_parquet
+from recordflow.sinks.tables import materialize, overwrite_partition, read_parquet
 from recordflow.sources.tables import LINES, SchoolTables
 
 DELIVERY = ("source_file", "received_at")
@@ -128,21 +129,17 @@ def _apply(store: StreamStore, lines: DataFrame, epoch: int, known: DataFrame |
         checked = validate_grades(
             typed, tables["year_dict"], tables["subject_dict"], since_parents(known, F.col("received_at"))
         )
-    # The checked lines feed both sides of settling and are filled before it starts;
-    # the settled lines feed two writes in turn, so the first write fills them.
-    # Both are kept for this epoch only.
-    checked = kept(checked)
-    settled = settle(checked, feed, store.target(epoch), DELIVERY, ARRIVAL_ORDER).persist()
-    try:
-        errors = error_table_rows(settled).withColumn("epoch", F.lit(epoch).cast("bigint"))
-        overwrite_partition(errors.select(*STREAM_ERRORS.names), store.errors_path, "epoch", str(epoch))
-        rows = settled.where(F.col("status") == "inserted").select(
-            *feed.field_names, "line_id", "batch_id", "received_at", F.lit(epoch).cast("bigint").alias("epoch")
-        )
-        overwrite_partition(rows, store.inserted_path, "epoch", str(epoch))
-    finally:
-        settled.unpersist()
-        checked.unpersist()
+    # Checked and settled lines each have several readers.  They are written to the shared folder, in a place of the epoch's
+    # own, so a lost executor costs no finished step and a replay starts afresh.
+    work = f"{store.folder}/{feed.name}/work/epoch={epoch}"
+    checked = materialize(slim(checked, feed), "checked", work)
+    settled = materialize(settle(checked, feed, store.target(epoch), DELIVERY, ARRIVAL_ORDER), "settled", work)
+    errors = error_table_rows(settled).withColumn("epoch", F.lit(epoch).cast("bigint"))
+    overwrite_partition(errors.select(*STREAM_ERRORS.names), store.errors_path, "epoch", str(epoch))
+    rows = settled.where(F.col("status") == "inserted").select(
+        *feed.field_names, "line_id", "batch_id", "received_at", F.lit(epoch).cast("bigint").alias("epoch")
+    )
+    overwrite_partition(rows, store.inserted_path, "epoch", str(epoch))
 
 
 def pupils_known_by_stream(tables: SchoolTables, pupils: StreamStore) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,8 +118,6 @@ def test_replay_after_stop_duplicates_nothing(spark, deliveries, tmp_path):
 
 def test_loading_all_keeps_what_earlier_loads_appended(spark, deliveries, tmp_path):
     """One delivery is loaded, then all deliveries of tables that hold only another one, into the same folder."""
-    import datetime as dt
-
     folder, second = str(tmp_path / "targets"), str(tmp_path / "second")
     run_load(spark, deliveries, "b1", folder).collect()
     data = dict(PLAN_DICTS)
@@ -128,3 +128,22 @@ def test_loading_all_keeps_what_earlier_loads_appended(spark, deliveries, tmp_pa
     store = open_store(spark, second, folder)
     assert _rows(store.added(GRADES), ["student_id", "subject_code", "grade"]) == [(10, "BIO", 3), (10, "MAT", 5), (11, "BIO", 4), (12, "MAT", 6)]
     assert {r.batch_id for r in store.errors(GRADES).select("batch_id").distinct().collect()} == {"b1", "b2"}
+
+
+def test_number_of_jobs_does_not_depend_on_deliveries_that_lost_their_errors(spark, tmp_path):
+    """A delivery without errors replaces the rows of its earlier, faulty version; so do many, with the same jobs."""
+    jobs = {}
+    for count in (2, 9):
+        faulty = lines("g", {f"2024060{k}-1": ["x;;"] for k in range(count)}, 1)
+        sound = lines("g", {f"2024060{k}-1": [f"7;2023/2024;MAT;{1 + k % 6};2024-06-01"] for k in range(count)}, 1)
+        pupils = [(7, "Jan Kos", "1A", dt.date(2010, 2, 2), "b0", dt.datetime(2020, 1, 1))]
+        folder, group = str(tmp_path / f"targets{count}"), f"load of {count}"
+        for version, rows in (("faulty", faulty), ("sound", sound)):
+            root = write_tables(spark, str(tmp_path / f"{version}{count}"), PLAN_DICTS | {"grade_lines": rows, "stored_students": pupils})
+            spark.sparkContext.setJobGroup(f"{group} {version}", "")
+            load_all_batches(spark, root, folder)
+            found = open_store(spark, root, folder).errors(GRADES).count()
+            assert found == (count if version == "faulty" else 0)
+        jobs[count] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{group} sound"))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[2] == jobs[9] > 0

@@ -58,7 +58,7 @@ def test_explicit_hot_pupil_split_keeps_results(spark, small):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = validation.validate_grade_lines(spark, small)
-        assert "Generate explode(CASE WHEN isnotnull(__hot" in plan_text(df, "extended")
+        assert "Generate explode(CASE WHEN __hot" in plan_text(df, "extended")
         assert oracle.rows_of_spark(df) == want
         all_loads = load.load_all_batches(spark, small)
         assert oracle.rows_of_spark(all_loads) == oracle.rows_of_sql(oracle.connect(small), load.LOAD_ALL_BATCHES_SQL)
