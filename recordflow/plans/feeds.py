@@ -233,9 +233,16 @@ def _sql_errors(cases: list[str]) -> str:
 SQL_PARENT_SAME_DELIVERY = "s.batch_id = t.batch_id"
 SQL_PARENT_BY_BATCH_ORDER = "s.batch_id <= t.batch_id"
 SQL_PARENT_BY_ARRIVAL = "s.received_at <= t.received_at"
+SQL_PARENT_ANYWHERE = "TRUE"
 
 
-def checked_lines_sql(group: str = "batch_id", parent: str = SQL_PARENT_SAME_DELIVERY) -> str:
+# Both kinds of grade files.
+SQL_EVERY_GRADE_LINE = "(SELECT * FROM grade_lines UNION ALL SELECT * FROM semester_grade_lines)"
+
+
+def checked_lines_sql(
+    group: str = "batch_id", parent: str = SQL_PARENT_SAME_DELIVERY, grade_lines: str = "grade_lines"
+) -> str:
     """CTEs of parsed, typed and checked lines of both feeds and their survivor marks.
 
     ``group`` names the delivery columns that de-duplication works within;
@@ -263,7 +270,7 @@ s_marked AS (
   SELECT *, row_number() OVER (PARTITION BY {group}, student_id
                                ORDER BY full_name, class_code, birth_date, line_id) = 1 AS is_survivor
   FROM s_checked WHERE len(errors) = 0),
-{_sql_parsed('g', 'grade_lines', GRADES.field_names)},
+{_sql_parsed('g', grade_lines, GRADES.field_names)},
 g_typed AS (
   SELECT *, {_sql_id('raw_student_id')} AS student_id, raw_school_year AS school_year,
          raw_subject_code AS subject_code, {_sql_int('raw_grade')} AS grade,
@@ -297,3 +304,5 @@ g_marked AS (
 
 # Checked lines of every delivery, each delivery on its own.
 CHECKED_LINES_SQL = checked_lines_sql()
+# Checked lines of all deliveries and both kinds of grade files, with the pupils of any delivery.
+ALL_CHECKED_LINES_SQL = checked_lines_sql(parent=SQL_PARENT_ANYWHERE, grade_lines=SQL_EVERY_GRADE_LINE)

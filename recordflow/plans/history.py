@@ -10,13 +10,8 @@ from recordflow.plans.validation import checked_students, surviving
 from recordflow.sources.tables import SchoolTables
 
 
-def pupil_class_history(spark: SparkSession, root: str) -> DataFrame:
-    """One row per unbroken run of deliveries in which a pupil has the same class.
-
-    Deliveries count in the order of their ids, so files that arrive late or twice change nothing.  Lines with errors
-    are left out.  A class that a pupil returns to starts a new run; a delivery without the pupil breaks none.
-    """
-    lines = surviving(checked_students(SchoolTables(spark, root)), STUDENTS, ["class_code"])
+def class_runs(lines: DataFrame) -> DataFrame:
+    """The runs of deliveries with the same class in ``lines``, which have one row for each pupil of a delivery."""
     in_order = Window.partitionBy("student_id").orderBy("batch_id")
     moved = F.col("class_code") != F.lag("class_code").over(in_order)
     runs = (
@@ -31,6 +26,15 @@ def pupil_class_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def pupil_class_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per unbroken run of deliveries in which a pupil has the same class.
+
+    Deliveries count in the order of their ids, so files that arrive late or twice change nothing.  Lines with errors
+    are left out.  A class that a pupil returns to starts a new run; a delivery without the pupil breaks none.
+    """
+    return class_runs(surviving(checked_students(SchoolTables(spark, root)), STUDENTS, ["class_code"]))
+
+
 # A run is named by the difference of two numberings: over all of a pupil's deliveries, and over those with the class.
 PUPIL_CLASS_HISTORY_SQL = f"""WITH {CHECKED_LINES_SQL},
 numbered AS (

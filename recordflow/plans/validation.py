@@ -89,6 +89,21 @@ def checked_grades(
     return validate_grades(typed, tables["year_dict"], tables["subject_dict"], parents)
 
 
+def every_grade_line(tables: SchoolTables) -> DataFrame:
+    """The lines of both kinds of grade files: those of the school year's end and those of its middle."""
+    return tables["grade_lines"].unionByName(tables["semester_grade_lines"])
+
+
+def valid_grades_of_all_deliveries(tables: SchoolTables) -> DataFrame:
+    """Error-free lines of both kinds of grade files; a pupil is known if stored or on a valid pupil line of any delivery."""
+
+    def parents(df: DataFrame) -> DataFrame:
+        known = tables["stored_students"].select("student_id").union(no_errors(checked_students(tables)).select("student_id"))
+        return flag_in(df, known, ["student_id"], "parent_known", F.col("line_id"), hot=hot_pupils(df))
+
+    return no_errors(checked_grades(tables, parents=parents, lines=every_grade_line(tables)))
+
+
 def marked(checked: DataFrame, feed: Feed, group: Sequence[str] = DELIVERY) -> DataFrame:
     """Error-free lines with ``is_survivor``: one survivor per delivery and key."""
     return dd.dedupe_batch(no_errors(checked), [*group, *feed.key], feed.survivor_order, "line_id")

@@ -15,6 +15,7 @@ TABLES = [
     "subject_dict",
     "year_dict",
     "grade_scale",
+    "semester_grade_lines",
     "dictionary_entries",
     "stored_students",
     "stored_grades",

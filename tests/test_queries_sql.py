@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from recordflow.plans import dictionaries, documents, history, load, refresh, reports, sql_steps, validation
+from recordflow.plans import certificates, dictionaries, documents, history, identity, load, refresh, reports, schedule, sql_steps, validation
 from recordflow.streaming import load as stream
+from recordflow.streaming import resent
 
 # (job, reference SQL) for each job that has one.
 JOBS = [
@@ -54,6 +55,9 @@ JOBS = [
     (dictionaries.dictionary_conflicts, dictionaries.DICTIONARY_CONFLICTS_SQL),
     (dictionaries.load_dictionary, dictionaries.LOAD_DICTIONARY_SQL),
     (sql_steps.run_sql_steps, sql_steps.RUN_SQL_STEPS_SQL),
+    (identity.suggest_pupil_ids, identity.SUGGEST_PUPIL_IDS_SQL),
+    (certificates.grades_on_certificate_day, certificates.GRADES_ON_CERTIFICATE_DAY_SQL),
+    (resent.watch_resent_files, resent.WATCH_RESENT_FILES_SQL),
 ]
 
 # Jobs whose results depend most on odd rows (NULLs, repeats, junk lines).
