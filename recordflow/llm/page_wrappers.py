@@ -8,11 +8,13 @@ host's wrapper.  It shows which part holds the texts that change from page to pa
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ from recordflow.sinks.tables import materialize
 
 #: Comments, elements whose content is no text, tags, and texts.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|object|textarea|select|head)\b.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|object|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"""
     r"""|<[!?][^>]*>|<(/?)([a-z][a-z0-9-]*)((?:"[^"]*"|'[^']*'|[^'"<>])*+)>|[^<]+|<""",
     re.S | re.I,
 )
@@ -35,6 +37,8 @@ INLINE = set(
     "span strike strong sub sup time tt u var wbr input".split()
 )
 VOID = set("area base col embed hr link meta param source track".split())
+#: A page may leave out the end of its head, so the head is no element; its title and scripts are dropped by themselves.
+HEAD = {"head"}
 #: An opening tag ends an open element of the same row.
 ENDS = {k: set(v.split()) for k, v in {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}.items()}
 
@@ -45,13 +49,17 @@ OTHER_WORDS = set(
     "comment comments disqus replies reply sidebar aside nav navigation navbar menu breadcrumb breadcrumbs header footer masthead "
     "share sharing social related recommended newsletter subscribe subscription login signup search widget popup modal complementary contentinfo".split()
 )
+#: In a name, words that tell how a page is laid out (no-sidebar, comments-open) instead of what the element is.
+STATE_WORDS = set("no not has have with without open closed enabled disabled".split())
 MAIN_TAGS = {"article", "main"}
+#: Elements that hold the article, whatever their names.
+KEPT_TAGS = {"page", "html", "body", *MAIN_TAGS}
 TEXT = "#text"
 GROUP = "()"
-# An element is entered when it holds this share of its parent's changing text.
-MOST = 0.8
-# Elements nested deeper count as part of the one at this depth.
+# Elements nested deeper stand beside each other in the one at this depth.
 DEEPEST = 150
+# Names of elements count if this share of a host's pages has them.
+COMMON_NAME = 0.1
 # Wrappers under construction that a task holds at a time.
 HELD_HOSTS = 5_000
 
@@ -65,7 +73,7 @@ class Item:
     optional: bool = False
     repeated: bool = False
     chars: int = 0
-    constant: str | None = None  # the text, while it has been the same everywhere
+    constant: str | None = None  # a hash of the text, while it has been the same everywhere
 
 
 class Element:
@@ -73,24 +81,60 @@ class Element:
 
     __slots__ = ("label", "tag", "inner")
 
-    def __init__(self, tag: str, attributes: str = ""):
-        names = {w for m in NAMED.finditer(attributes) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())} if attributes else ()
-        self.tag, self.label, self.inner = tag, ".".join([tag, *sorted(names)]), []
+    def __init__(self, tag: str, label: str):
+        self.tag, self.label, self.inner = tag, label, []
 
 
-def parse(page: str | None) -> Element:
-    """The block elements of a page with their texts; open elements end where HTML ends them, or with the page."""
-    stack = [Element("page")]
+@lru_cache(maxsize=50_000)
+def is_other_name(name: str) -> bool:
+    """Whether a class, id or role names a menu, advert or the like: by its first or last word, unless it tells of a layout."""
+    words = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+    return bool(words) and STATE_WORDS.isdisjoint(words) and not OTHER_WORDS.isdisjoint((words[0], words[-1]))
+
+
+def label_of(tag: str, attributes: str, names: frozenset[str] | None) -> str:
+    """An element's tag and its names: those in ``names`` (None: all), and those of menus, adverts and the like."""
+    if not attributes:
+        return tag
+    own = {n for m in NAMED.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split()}
+    return " ".join([tag, *sorted(n for n in own if names is None or n in names or is_other_name(n))])
+
+
+def parse(page: str | None, names: frozenset[str] | None = None) -> Element:
+    """The block elements of a page with their texts; open elements end where HTML ends them, or with the page.
+
+    ``names`` are the classes, ids and roles that tell elements apart.
+    """
+    stack = [Element("page", "page")]
+
+    def put(part: str | Element) -> None:
+        """Add ``part`` to the innermost open element, or beside it where that is nested too deep."""
+        if len(stack) <= DEEPEST:
+            stack[-1].inner.append(part)
+            return
+        around = stack[DEEPEST - 1].inner
+        if isinstance(part, Element):
+            if is_other(stack[-1].label):
+                part.label = stack[-1].label
+            around.append(part)
+            return
+        if around[-1] is not stack[-1]:
+            stack[-1] = Element(stack[-1].tag, stack[-1].label)
+            around.append(stack[-1])
+        stack[-1].inner.append(part)
+
     for m in TOKEN.finditer(page or ""):
         token, tag = m[0], m[3]
         if tag is None:
             if token[0] != "<" or token == "<":
-                stack[-1].inner.append(token)
+                put(token)
             continue
         tag = tag.lower()
+        if tag in HEAD:
+            continue
         if tag in INLINE:
             if tag in ("br", "img", "input"):
-                stack[-1].inner.append(" ")
+                put(" ")
         elif m[2]:
             at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if at:
@@ -98,12 +142,12 @@ def parse(page: str | None) -> Element:
         elif tag not in VOID:
             if stack[-1].tag == "p" or stack[-1].tag in ENDS.get(tag, ()):
                 stack.pop()
-            element = Element(tag, m[4])
-            stack[-1].inner.append(element)
-            if not m[4].endswith("/") and len(stack) < DEEPEST:
+            element = Element(tag, label_of(tag, m[4], names))
+            put(element)
+            if not m[4].endswith("/"):
                 stack.append(element)
         else:
-            stack[-1].inner.append(Element(tag))
+            put(Element(tag, tag))
     return stack[0]
 
 
@@ -121,16 +165,21 @@ def texts(element: Element) -> Iterator[str | Element]:
             yield part
 
 
+@lru_cache(maxsize=50_000)
 def is_other(label: str) -> bool:
-    """Whether an element is a menu, advert, form or the like by its name."""
-    tag, *words = label.split(".")
-    return tag in OTHER_TAGS or not OTHER_WORDS.isdisjoint(words)
+    """Whether an element is a menu, advert, form or the like by its tag or names."""
+    tag, *names = label.split(" ")
+    return tag in OTHER_TAGS or tag not in KEPT_TAGS and any(map(is_other_name, names))
+
+
+def text_hash(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
 
 
 def wrapper_of(element: Element) -> Item:
     """The wrapper of one page: neighbours alike become repeated groups."""
     inner = [
-        Item(TEXT, chars=len(part), constant=part[:200]) if isinstance(part, str) else wrapper_of(part)
+        Item(TEXT, chars=len(part), constant=text_hash(part)) if isinstance(part, str) else wrapper_of(part)
         for part in texts(element)
     ]
     return Item(element.label, grouped(inner))
@@ -211,8 +260,8 @@ def main_path(wrapper: Item, pages: int) -> list[str]:
             if x.label == GROUP:
                 articles(x, path)
             elif x.label != TEXT and not is_other(x.label):
-                tag, *words = x.label.split(".")
-                if tag in MAIN_TAGS or "main" in words:
+                tag, *names = x.label.split(" ")
+                if tag in MAIN_TAGS or "main" in names:
                     best = max(best, (changing(x, True), [*path, x.label]), key=lambda b: (b[0], len(b[1])))
                 articles(x, [*path, x.label])
 
@@ -224,14 +273,15 @@ def main_path(wrapper: Item, pages: int) -> list[str]:
         inner = [y for x in here.inner for y in (x.inner if x.label == GROUP else [x])]
         inner = [x for x in inner if x.label != TEXT and not x.repeated]
         most = max(inner, key=lambda x: changing(x, alone), default=None)
-        if most is None or not changing(most, alone) or changing(most, alone) < MOST * changing(here, alone):
+        # What changes beside the largest part, such as a title, belongs to the text as well.
+        if most is None or not changing(most, alone) or changing(most, alone) < changing(here, alone):
             return path
         path, here = [*path, most.label], most
 
 
-def main_text(page: str | None, path: list[str] | None = None) -> str:
+def main_text(page: str | None, path: list[str] | None = None, names: frozenset[str] | None = None) -> str:
     """The text blocks of ``page`` under ``path``, or where a wrapper of this page alone has them, joined by empty lines."""
-    tree = parse(page)
+    tree = parse(page, names)
 
     def at(element: Element, path: list[str]) -> Iterator[Element]:
         if not path:
@@ -270,8 +320,9 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A wrapper for each host of the task's pages."""
     held: dict[str, tuple[Item, int]] = {}
     for batch in batches:
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
-            new = wrapper_of(parse(page.as_py()))
+        names = [frozenset(n or ()) for n in batch.column("names").to_pylist()]
+        for host, page, known in zip(batch.column("host").to_pylist(), batch.column("html"), names, strict=True):
+            new = wrapper_of(parse(page.as_py(), known))
             old, n = held.get(host, (None, 0))
             held[host] = (merged(old, new) if old else new, n + 1)
         if len(held) > HELD_HOSTS:
@@ -305,14 +356,27 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.list_(pa.string()))], ["host", "path"])
 
 
+def host_names(pages: DataFrame) -> DataFrame:
+    """``host`` and the ``names`` (classes, ids and roles) that a tenth of its pages or more have.
+
+    Names that are made for one page or topic would make a host's wrapper grow with its pages.  A page has few names, so the list is short.
+    """
+    value = r"""(?i)\b(?:class|id|role)\s*=\s*["']?([^"'>]+)"""
+    found = F.array_distinct(F.flatten(F.transform(F.regexp_extract_all("html", F.lit(value), F.lit(1)), lambda x: F.split(x, r"\s+"))))
+    total = pages.groupBy("host").agg(F.count("*").alias("pages"))
+    often = pages.select("host", F.explode(found).alias("name")).groupBy("host", "name").agg(F.count("*").alias("n"))
+    often = often.join(total, "host").where(F.col("n") >= COMMON_NAME * F.col("pages"))
+    return often.groupBy("host").agg(F.collect_list("name").alias("names"))
+
+
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``wrapper`` (as JSON) and number of ``pages`` for every host of ``pages`` (``host``, ``html``).
+    """``host``, ``wrapper`` (as JSON) and number of ``pages`` for every host of ``pages`` (``host``, ``html``, ``names``).
 
     Each task merges what it has read before anything is shuffled, and the tasks' wrappers of a host
     are merged in two steps, so that a host with very many pages has no task to itself.
     """
     kinds = "host string, wrapper string, pages long"
-    parts = pages.select("host", "html").mapInArrow(_infer, kinds)
+    parts = pages.select("host", "html", "names").mapInArrow(_infer, kinds)
     for key in ([F.col("host"), F.pmod(F.xxhash64("wrapper"), F.lit(16))], [F.col("host")]):
         parts = parts.repartition(*key).sortWithinPartitions("host", "wrapper").mapInArrow(_combine, kinds)
     return parts
@@ -324,12 +388,14 @@ def page_texts(pages: DataFrame) -> DataFrame:
     Null and empty pages have an empty text.  Rows without a URL count as one host; repeated rows repeat.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
-    known = pages.select("page_id", "url", "html", host.alias("host"))
-    paths = materialize(host_wrappers(known).mapInArrow(_paths, "host string, path array<string>"), "paths", new_run_dir(pages.sparkSession, "pages"))
+    known, folder = pages.select("page_id", "url", "html", host.alias("host")), new_run_dir(pages.sparkSession, "pages")
+    known = known.join(materialize(host_names(known), "names", folder), "host", "left")
+    paths = materialize(host_wrappers(known).mapInArrow(_paths, "host string, path array<string>"), "paths", folder)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [main_text(p.as_py(), h) for p, h in zip(batch.column("html"), batch.column("path").to_pylist(), strict=True)]
+            hosts = zip(batch.column("html"), batch.column("path").to_pylist(), batch.column("names").to_pylist(), strict=True)
+            found = [main_text(page.as_py(), path, frozenset(names or ())) for page, path, names in hosts]
             columns = [batch.column("page_id").cast(pa.int64()), batch.column("url"), pa.array(found, pa.string()), pa.array([len(t) for t in found], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 
