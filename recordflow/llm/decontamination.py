@@ -15,9 +15,13 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow.session import new_run_dir
+from recordflow.sinks.tables import materialize
+
 # One edit is allowed for each so many characters of an item.
 CHARS_PER_EDIT = 20
-# Shorter items say too little to be found inside a text; only a text that equals one is a leak of it.
+# Shorter items may stand in any text by chance: a report has those that stand there word for word, but they remove no document
+# that holds more than them.
 MIN_CHARS = 30
 # Items are searched in blocks of about this many characters.
 BLOCK_CHARS = 4_000_000
@@ -39,7 +43,7 @@ def plain(text: str | None) -> str:
 
 
 def edits_allowed(item: str) -> int:
-    return len(item) // CHARS_PER_EDIT
+    return len(item) // CHARS_PER_EDIT if len(item) >= MIN_CHARS else 0
 
 
 def edit_distance_inside(item: str, text: str) -> tuple[int, int]:
@@ -66,15 +70,15 @@ def edit_distance_inside(item: str, text: str) -> tuple[int, int]:
 
 
 class ItemFinder:
-    """Finds a block of benchmark items in texts."""
+    """Finds a block of benchmark items in texts; those shorter than ``least`` only as a whole text."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int | None, str]], least: int = 0):
         self.items = items
-        self.whole = {text: [] for _, text in items if 0 < len(text) < MIN_CHARS}
+        self.whole: dict[str, list[int | None]] = {}
         pieces: dict[str, list[Piece]] = {}
         for n, (item_id, text) in enumerate(items):
-            if 0 < len(text) < MIN_CHARS:
-                self.whole[text].append(item_id)
+            if 0 < len(text) < least:
+                self.whole.setdefault(text, []).append(item_id)
             elif text:
                 parts = edits_allowed(text) + 1
                 cuts = [len(text) * i // parts for i in range(parts + 1)]
@@ -86,7 +90,7 @@ class ItemFinder:
         if pieces:
             self.automaton.make_automaton()
 
-    def find(self, text: str) -> dict[int, int]:
+    def find(self, text: str) -> dict[int | None, int]:
         """Ids of the items that ``text`` (made plain) holds, with the fewest edits found for each."""
         found = dict.fromkeys(self.whole.get(text, ()), 0)
         if not len(self.automaton):
@@ -99,6 +103,11 @@ class ItemFinder:
                 if found.get(item_id) == 0 or (n, begin) in tried:
                     continue
                 tried.add((n, begin))
+                if len(item) < MIN_CHARS:
+                    # Short items have no edits, and have to begin and end with a word.
+                    if f" {text[max(0, begin - 1) : begin + len(item) + 1].strip()} " == f" {item} ":
+                        found[item_id] = 0
+                    continue
                 if text.startswith(item, max(begin, 0)):
                     found[item_id] = 0
                     continue
@@ -109,10 +118,10 @@ class ItemFinder:
         return found
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
     """The items in blocks of bounded size; repeated texts stay, as each has its own id."""
     block, size = [], 0
-    for row in benchmark.select("item_id", "text").where("item_id is not null").toLocalIterator():
+    for row in benchmark.select("item_id", "text").toLocalIterator():
         block.append((row["item_id"], plain(row["text"])))
         size += len(block[-1][1]) + 50
         if size > BLOCK_CHARS:
@@ -124,12 +133,14 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``edits`` for every benchmark item found in a document.
 
-    Case and punctuation don't count, and one edit is allowed for each 20 characters.  Null and empty texts and items
-    hold nothing.  Repeated rows repeat their results.
-    Documents are read once for each block of items, and only a block at a time is sent to the executors.
+    Case and punctuation don't count, and one edit is allowed for each 20 characters; items under 30 characters must stand there word for
+    word.  Null and empty texts and items hold nothing, and items without an id aren't reported.  Repeated rows repeat their results.
+    Documents are read once for each block of items.  What a block finds is written before the next one is sent to the executors.
     """
-    found = None
-    for items in _blocks(benchmark):
+    found, folder = None, new_run_dir(docs.sparkSession, "leaks")
+    for k, items in enumerate(_blocks(benchmark.where("item_id is not null"))):
+        if found is not None:
+            found = materialize(found, f"blocks={k}", folder)
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -148,13 +159,19 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item, in all their columns."""
-    for items in _blocks(benchmark):
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least: int = MIN_CHARS) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item, in all their columns.
+
+    Items shorter than ``least`` characters only remove texts that equal them.  Items need no id.
+    """
+    folder = new_run_dir(docs.sparkSession, "clean")
+    for k, items in enumerate(_blocks(benchmark)):
+        if k:
+            docs = materialize(docs, f"blocks={k}", folder)
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            finder = ItemFinder(shared.value)
+            finder = ItemFinder(shared.value, least)
             for batch in batches:
                 texts = batch.column(batch.schema.get_field_index("text"))
                 yield batch.filter(pa.array([not finder.find(plain(t.as_py())) for t in texts], pa.bool_()))
