@@ -3,13 +3,16 @@
 The field labels each token as outside, beginning or continuing a secret, from its shape, the words around it
 and what else its text holds; the best labels are found with the Viterbi algorithm.  It learns from a bounded sample of
 the documents themselves, where the patterns supply the labels, while its features never say whether a pattern matched.
-Tokens that look like plain words can only be outside, so a text falls apart into short runs that are decoded alone.
+Tokens that look like plain words can be secrets only near a word that names one.  All others are outside, so a text falls apart into
+short runs that are decoded alone.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -43,12 +46,23 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_.=@-]+|[^\sA-Za-z0-9+/_.=@-]")
 SUSPECT = re.compile(r"(?<![A-Za-z0-9+/_.=@-])(?=[A-Za-z0-9+/_.=@-]{8})(?=[+/_.=@0-9-]*[A-Za-z])(?=[A-Za-z+/_.=@-]*[0-9])[A-Za-z0-9+/_.=@-]+")
 #: Words that name a secret.
 NAMES = re.compile(r"(?i)pass|secret|token|key|auth|credential|pwd|bearer")
+#: The next few tokens after such a word; each may belong to a secret, whatever it looks like.
+NAMED = re.compile(
+    r"(?i)(?<![a-z])(?:pass(?:word|wd|phrase|code)?|secret|token|key|auth|credentials?|pwd|bearer)(?![a-z])"
+    r"""(?P<next>(?:[\s:="']{1,5}[A-Za-z0-9+/_.=@-]+){1,4})"""
+)
+WORD = re.compile(r"(?=[+/_.=@-]*[A-Za-z0-9])[A-Za-z0-9+/_.=@-]+")
+
+#: A word as texts have it: in one case, or with a capital at its beginning.
+PLAIN = re.compile(r"[A-Z]?[a-z]*[.-]?|[A-Z]+")
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 FEATURES = 1 << 12
 # At most this many documents are learned from.
 SAMPLE = 4_000
 CONTEXT = 60
+#: What may stand between a secret and its name.
+VARIANTS = (" ", " is ", ": ", " was ")
 
 
 class Field(NamedTuple):
@@ -78,6 +92,15 @@ def pattern_spans(text: str) -> list[tuple[int, str, int]]:
     return sorted(found, key=lambda x: (x[0], order.index(x[1])))
 
 
+def pattern_values(text: str) -> list[tuple[int, int]]:
+    """Where the secrets themselves stand that the fixed patterns find, without the words that name them."""
+    found = []
+    for kind, pattern in PATTERNS.items():
+        group = "value" if kind == "assign" else 0
+        found += [m.span(group) for m in pattern.finditer(text) if len(m[group]) >= LEAST[kind]] if HINTS[kind].search(text) else []
+    return found
+
+
 def _number(name: str) -> int:
     return int.from_bytes(hashlib.blake2b(name.encode("utf-8", "replace"), digest_size=4).digest(), "little") % FEATURES
 
@@ -93,22 +116,27 @@ def _shape(token: str) -> list[str]:
 
 def runs(text: str) -> Iterator[Run]:
     """The runs of suspect tokens in ``text``, each with the features that its labels depend on."""
-    run, last, file = Run([], []), -1, None
-    for m in SUSPECT.finditer(text):
-        if file is None:
-            file = [f"file names secrets {bool(NAMES.search(text))}", f"file has code {'{' in text or ';' in text}"]
-        start, end = m.span()
+    run, last = Run([], []), -1
+    spans = {m.span() for m in SUSPECT.finditer(text)}
+    for named in NAMED.finditer(text):
+        spans |= {m.span() for m in WORD.finditer(text, *named.span("next"))}
+    if not spans:
+        return
+    file = [f"file names secrets {bool(NAMES.search(text))}", f"file has code {'{' in text or ';' in text}"]
+    for start, end in sorted(spans):
+        token = text[start:end]
         if run.spans and (start - last > 3 or text[last:start].strip()):
             yield run
             run = Run([], [])
         before = [t for t in TOKEN.findall(text[max(0, start - CONTEXT) : start])[-4:]]
         after = TOKEN.findall(text[end : end + CONTEXT])[:1]
+        named = bool(NAMES.search(" ".join(before)))
         words = [
-            f"names {bool(NAMES.search(' '.join(before)))}", f"named inside {bool(NAMES.search(m[0]))}",
+            f"names {named}", f"names {named}, plain word {bool(PLAIN.fullmatch(token))}", f"named inside {bool(NAMES.search(token))}",
             f"before {before[-1] if before and len(before[-1]) == 1 else 'word'}", f"after {after[0] if after and len(after[0]) == 1 else 'word'}",
         ]
         run.spans.append((start, end))
-        run.features.append([_number(f) for f in ("any", *_shape(m[0]), *words, *file)])
+        run.features.append([_number(f) for f in ("any", *_shape(token), *words, *file)])
         last = end
     if run.spans:
         yield run
@@ -146,7 +174,7 @@ def _expected(scores: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.nda
     return each, both
 
 
-def train(examples: list[tuple[Run, list[int]]], rounds: int = 12, rate: float = 0.3, decay: float = 1e-3) -> Field:
+def train(examples: list[tuple[Run, list[int]]], rounds: int = 6, rate: float = 0.3, decay: float = 1e-3) -> Field:
     """The field under which the labels of ``examples`` are likely; each step follows one run's gradient."""
     weights, pairs = np.zeros((FEATURES, 3)), np.zeros((3, 3))
     pairs[OUTSIDE, INSIDE] = -20.0  # nothing continues what hasn't begun
@@ -169,9 +197,17 @@ def train(examples: list[tuple[Run, list[int]]], rounds: int = 12, rate: float =
     return Field(weights, pairs)
 
 
-def labelled(text: str) -> list[tuple[Run, list[int]]]:
-    """The runs of ``text`` with the labels that the fixed patterns imply."""
-    secrets = [(s, e) for s, _, e in pattern_spans(text)]
+def made_up(rng: random.Random) -> str:
+    """A secret of some kind: a word with digits, letters in mixed case, letters and digits, or groups of them."""
+    if rng.random() < 0.25:
+        return "".join(rng.choices(string.ascii_lowercase, k=rng.randint(4, 9)) + rng.choices(string.digits, k=rng.randint(1, 4)))
+    letters = rng.choice([string.ascii_letters, string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, string.hexdigits])
+    value = "".join(rng.choices(letters, k=rng.randint(7, 40)))
+    return "-".join(value[i : i + 5] for i in range(0, len(value), 5)) if rng.random() < 0.2 else value
+
+
+def with_labels(text: str, secrets: list[tuple[int, int]]) -> list[tuple[Run, list[int]]]:
+    """The runs of ``text`` with their labels, given where secrets stand."""
     out = []
     for run in runs(text):
         labels: list[int] = []
@@ -182,6 +218,27 @@ def labelled(text: str) -> list[tuple[Run, list[int]]]:
     return out
 
 
+def labelled(text: str) -> list[tuple[Run, list[int]]]:
+    """The runs of ``text`` with the labels that the fixed patterns imply.
+
+    So that the field learns more than the patterns know, each named secret comes again with made-up values of other kinds in its place, behind other
+    signs and words, and with plain words of the text, which are no secrets.
+    """
+    values, rng = pattern_values(text), random.Random(text)
+    out = with_labels(text, values)
+    plain = [w for w in text.split() if PLAIN.fullmatch(w)]
+    for start, end in values:
+        lead, after = text[max(0, start - CONTEXT) : start].rstrip(" :=\"'"), text[end : end + CONTEXT] * rng.randint(0, 1)
+        if not NAMES.search(lead[-10:]):
+            continue
+        for sign in VARIANTS:
+            at = len(lead) + len(sign)
+            value = made_up(rng)
+            out += with_labels(lead + sign + value + after, [(at, at + len(value))])
+            out += with_labels(lead + sign + " ".join(rng.choices(plain or ["none"], k=3)) + after, [])
+    return out
+
+
 def learned_spans(text: str, field: Field) -> list[tuple[int, str, int]]:
     """``(start, kind, end)`` of every secret that the random field finds."""
     found: list[tuple[int, str, int]] = []
