@@ -1,11 +1,12 @@
 """Varied subword segmentations: byte-pair merging that skips merges by a keyed hash.
 
 A SentencePiece BPE model merges the adjacent pair with the best score until none is left.  Here each
-merge taken from that agenda is skipped with a small probability, decided by a hash of seed, word, variant, place
-and piece.  The same seed gives the same ids on any cluster, and every segmentation decodes to the same text.
+merge taken from that agenda is skipped with a small probability, decided by a hash of seed, document, place in the
+text and piece.  The same seed gives the same ids on any cluster, and every segmentation decodes to the same text.
 
-Pieces never cross the start of a word, so words are merged independently.  Equal words of a slice that drew the
-same variant are merged once, and short words are merged side by side with array operations.
+Pieces never cross the start of a word, so words are merged independently.  Each distinct word of a slice is first merged
+without skips; occurrences that would skip none of these merges share the result, and all others are merged
+on their own.  Short words are merged side by side with array operations.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from recordflow.llm.words import mix, slices
 
 DROPOUT = 0.1
-# Number of segmentations that occurrences of a word draw from.
-VARIANTS = 8
 MODEL = "piece_bpe_32k.model"
 
 _SLICE_BYTES = 6 << 20
@@ -38,10 +37,9 @@ _SPACE = "▁"
 class MergeDropout:
     """Encodes and decodes with the BPE model in ``model_file``, whose pieces must hold spaces only in front."""
 
-    def __init__(self, model_file: str, dropout: float = DROPOUT, seed: int = 0, variants: int = VARIANTS):
+    def __init__(self, model_file: str, dropout: float = DROPOUT, seed: int = 0):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.limit, self.seed = np.uint64(int(dropout * 2**32)), np.uint64(seed)
-        self.variants = variants if dropout else 1
         count = model.get_piece_size()
         usable = [i for i in range(count) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         pieces = {model.id_to_piece(i).replace(_SPACE, " "): i for i in usable}
@@ -109,8 +107,9 @@ class MergeDropout:
         draw = mix(word + (at.astype(np.uint64) << np.uint64(32)) + piece.astype(np.uint64))
         return (draw >> np.uint64(32)) < self.limit
 
-    def _merge_long(self, symbols: np.ndarray, word: np.uint64) -> np.ndarray:
-        """The agenda for one long word, as a heap."""
+    def _merge_long(self, symbols: np.ndarray, word: np.uint64 | None, made: list[tuple]) -> np.ndarray:
+        """The agenda for one long word, as a heap.  Without a key nothing is skipped, and merges are added to ``made``."""
+        places, pieces = [], []
         n = len(symbols)
         now, after, before = symbols.tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
         agenda: list[tuple[int, int, int, int, int]] = []
@@ -126,17 +125,24 @@ class MergeDropout:
             j = after[i]
             if now[i] != left or j >= n or now[j] != right:
                 continue
-            if self._skips(np.array([word]), np.array([i]), np.array([piece]))[0]:
+            if word is None:
+                places.append(i)
+                pieces.append(piece)
+            elif self._skips(np.array([word]), np.array([i]), np.array([piece]))[0]:
                 continue
             now[i], now[j], after[i] = piece, -1, after[j]
             if after[j] < n:
                 before[after[j]] = i
             add(before[i], i)
             add(i, after[i])
+        made.append((np.zeros(len(places), np.int64), np.array(places, np.int64), np.array(pieces, np.int64)))
         return np.array([s for s in now if s != -1], np.int32)
 
-    def _merge_short(self, symbols: np.ndarray, words: np.ndarray) -> None:
-        """The agendas of many words at once: ``symbols`` has a row for each, filled up with -1, as is what merges consume."""
+    def _merge_short(self, symbols: np.ndarray, words: np.ndarray | None, merges: list[tuple]) -> None:
+        """The agendas of many words at once: ``symbols`` has a row for each, filled up with -1, as is what merges consume.
+
+        Without keys nothing is skipped, and the row, place and piece of all merges are added to ``merges``.
+        """
         n, width = symbols.shape
         rank, piece = np.full((n, width + 1), _NONE), np.full((n, width + 1), _NONE)
         found = self._lookup(symbols[:, :-1].ravel(), symbols[:, 1:].ravel()).reshape(n, width - 1, 2)
@@ -153,7 +159,8 @@ class MergeDropout:
             live = rank[np.arange(len(at)), at] != _NONE
             if live.sum() < 0.7 * len(live):
                 symbols[rows[~live]] = now[~live, :width]
-                rows, words, at = rows[live], words[live], at[live]
+                rows, at = rows[live], at[live]
+                words = None if words is None else words[live]
                 now, after, before, rank, piece = (x[live] for x in (now, after, before, rank, piece))
                 live = np.ones(len(rows), bool)
             if not len(rows):
@@ -161,9 +168,12 @@ class MergeDropout:
             r = np.flatnonzero(live)
             i = at[r]
             made = piece[r, i]
-            skip = self._skips(words[r], i, made)
             rank[r, i] = _NONE
-            r, i, made = r[~skip], i[~skip], made[~skip]
+            if words is None:
+                merges.append((rows[r], i, made))
+            else:
+                kept = ~self._skips(words[r], i, made)
+                r, i, made = r[kept], i[kept], made[kept]
             j = after[r, i]
             k, h = after[r, j], before[r, i]
             now[r, i], now[r, j], rank[r, j] = made, -1, _NONE
@@ -172,32 +182,55 @@ class MergeDropout:
             rank[r, i], piece[r, i] = right[:, 0], right[:, 1]
             rank[r, h], piece[r, h] = left[:, 0], left[:, 1]
 
-    def _segment(self, words: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces of each word one after another, and how many each has."""
+    def _segment(self, words: list[str], keys: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+        """The pieces of each word one after another, and how many each has.
+
+        Without ``keys`` no merge is skipped, and word, place and piece of all merges are returned as well.
+        """
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         first = np.concatenate([[0], np.cumsum(sizes)])
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         symbols = self.char[codes]
-        counts, parts = np.zeros(len(words), np.int64), []
+        counts, parts, merges = np.zeros(len(words), np.int64), [], []
         least = 0
         for width in _SHORT:
             pick = np.flatnonzero((sizes > least) & (sizes <= width))
             least = width
-            for chosen in np.array_split(pick, len(pick) // 50_000 + 1):
+            for chosen in np.array_split(pick, len(pick) // 50_000 + 1) if len(pick) else []:
                 place = first[chosen, None] + np.arange(width)
-                table = np.where(np.arange(width) < sizes[chosen, None], symbols[np.minimum(place, len(symbols) - 1)], -1) if len(chosen) else np.zeros((0, width), np.int32)
-                self._merge_short(table, keys[chosen])
+                table = np.where(np.arange(width) < sizes[chosen, None], symbols[np.minimum(place, len(symbols) - 1)], -1)
+                made: list[tuple] = []
+                self._merge_short(table, None if keys is None else keys[chosen], made)
+                merges += [(chosen[r], i, p) for r, i, p in made]
                 counts[chosen] = (table != -1).sum(1)
                 parts.append((chosen, table[table != -1]))
         for i in np.flatnonzero(sizes > least):
-            merged = self._merge_long(symbols[first[i] : first[i + 1]], keys[i])
+            made = []
+            merged = self._merge_long(symbols[first[i] : first[i + 1]], None if keys is None else keys[i], made)
+            merges += [(r + i, at, p) for r, at, p in made]
             counts[i] = len(merged)
             parts.append((np.array([i]), merged))
         begins = np.cumsum(counts) - counts
         out = np.empty(counts.sum(), np.int32)
         for chosen, merged in parts:
             out[_spans(begins[chosen], counts[chosen])] = merged
-        return self._spelled(out, counts)
+        return *self._spelled(out, counts), merges
+
+    def _skipping(self, code: np.ndarray, keys: np.ndarray, merges: list[tuple]) -> np.ndarray:
+        """The occurrences (words ``code`` with ``keys``) that skip at least one of their word's ``merges``."""
+        if not self.limit or not merges:
+            return np.zeros(0, np.int64)
+        word, place, piece = (np.concatenate([m[k] for m in merges]).astype(np.int64) for k in range(3))
+        order = np.argsort(word, kind="stable")
+        place, piece = place[order], piece[order]
+        size = np.bincount(word, minlength=code.max() + 1)
+        first = np.cumsum(size) - size
+        found = []
+        for part in np.array_split(np.arange(len(code)), len(code) // 200_000 + 1):
+            each = size[code[part]]
+            of, at = np.repeat(part, each), _spans(first[code[part]], each)
+            found.append(np.unique(of[self._skips(keys[of], place[at], piece[at])]))
+        return np.concatenate(found)
 
     def _spelled(self, symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Characters that have no piece become the pieces of their bytes."""
@@ -234,14 +267,16 @@ class MergeDropout:
         owner = np.repeat(np.arange(len(texts)), sizes)
         nth = (np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.uint64)
         keys = np.zeros(len(texts), np.int64) if keys is None else keys
-        variant = (mix(mix(keys.view(np.uint64) + self.seed)[owner] + nth) % np.uint64(self.variants)).astype(np.int64)
-        unit, of = np.unique(code * self.variants + variant, return_inverse=True)
-        word = [distinct[i] for i in (unit // self.variants).tolist()]
-        named = np.fromiter((_name(w) for w in word), np.uint64, len(word))
-        ids, counts = self._segment(word, mix(named + mix((unit % self.variants).astype(np.uint64) + self.seed)))
+        drawn = mix(mix(keys.view(np.uint64) + self.seed)[owner] + nth)
+        ids, counts, merges = self._segment(distinct)
+        own = self._skipping(code, drawn, merges)
+        if len(own):
+            more, sizes_of_own, _ = self._segment([distinct[i] for i in code[own].tolist()], drawn[own])
+            code[own] = len(distinct) + np.arange(len(own))
+            ids, counts = np.concatenate([ids, more]), np.concatenate([counts, sizes_of_own])
         begins = np.cumsum(counts) - counts
-        total = np.concatenate([[0], np.cumsum(counts[of])])
-        return ids[_spans(begins[of], counts[of])], total[np.concatenate([[0], np.cumsum(sizes)])]
+        total = np.concatenate([[0], np.cumsum(counts[code])])
+        return ids[_spans(begins[code], counts[code])], total[np.concatenate([[0], np.cumsum(sizes)])]
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text that ``ids`` encode."""
@@ -249,11 +284,6 @@ class MergeDropout:
         return data[1:].decode("utf-8", "surrogatepass")
 
 
-def _name(word: str) -> int:
-    """A number for a word that doesn't depend on the process."""
-    return int.from_bytes(word.encode("utf-8", "surrogatepass")[:64], "little") * 0x9E3779B97F4A7C15 % (2**61 - 1) + len(word)
-
-
 def _spans(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The indices ``begin`` to ``begin + size`` of every span, one span after another."""
     total = np.cumsum(sizes)
