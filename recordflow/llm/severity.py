@@ -20,7 +20,7 @@ from recordflow.llm.license_notices import TO_WORDS
 from recordflow.session import new_run_dir
 from recordflow.sinks.tables import materialize
 
-# At most so many features have a weight, and at most so many labelled documents of each kind are learned from.
+# At most so many features have a weight, and weights are fitted on at most so many labelled documents of each kind.
 WORDS, SAMPLE = 2_000, 8_000
 # A feature counts if it stands in so many toxic documents; it is a marker if they have it this many times as often.
 LEAST_DOCS, MARKER_LIFT = 4, 30
@@ -92,35 +92,37 @@ def fit_ordinal(rows: list[list[int]], grades: np.ndarray, words: int, steps: in
 def fit(docs: DataFrame, labels: DataFrame) -> Severity | None:
     """The model learned from documents whose ``labels`` row has ``toxic`` 0 or 1; None if either kind is missing."""
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    there = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id")).limit(SAMPLE) for k in (0, 1)]
-    folder = new_run_dir(docs.sparkSession, "severity")
-    picked = materialize(picked[0].union(picked[1]), "picked", folder)
-    sample = materialize(docs.select("doc_id", "text").join(picked, "doc_id").select("toxic", "text"), "sample", folder)
-    total = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    if len(total) < 2:
+    labelled = docs.select("doc_id", "text").join(known, "doc_id")
+    there = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    if len(there) < 2:
         return None
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[bytes, list[int]] = {}
             for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text"), strict=True):
-                for f in {f for w in word_set(text.as_py()) if len(w) < 40 for f in features_of(w)}:
+                for f in {f for w in word_set(text.as_py()) for f in features_of(w)}:
                     found.setdefault(f, [0, 0])[toxic] += 1
             columns = [pa.array([v[k] for v in found.values()], pa.int64()) for k in (1, 0)]
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), *columns], ["feature", "toxic", "clean"])
 
-    toxic, clean = F.col("toxic") / total[1], F.col("clean") / total[0]
+    toxic, clean = F.col("toxic") / there[1], F.col("clean") / there[0]
     chosen = (
-        sample.mapInArrow(counts, "feature binary, toxic long, clean long")
+        labelled.select("toxic", "text").mapInArrow(counts, "feature binary, toxic long, clean long")
         .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.col("toxic") >= LEAST_DOCS)
-        .select("feature", (toxic / (clean + 1 / total[0])).alias("lift"), (toxic - 2 * clean).alias("gain"))
+        .select("feature", (toxic / (clean + 1 / there[0])).alias("lift"), (toxic - 2 * clean).alias("gain"))
         .orderBy(F.desc("gain"), "feature").limit(WORDS).collect()
     )
     number = {bytes(r["feature"]): k for k, r in enumerate(chosen)}
     markers = {bytes(r["feature"]) for r in chosen if r["lift"] >= MARKER_LIFT}
 
+    folder = new_run_dir(docs.sparkSession, "severity")
+    those = labelled.select("doc_id", "toxic").distinct()
+    picked = [those.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id")).limit(SAMPLE) for k in (0, 1)]
+    picked = materialize(picked[0].union(picked[1]), "picked", folder)
+    sample = materialize(docs.select("doc_id", "text").join(picked, "doc_id").select("toxic", "text"), "sample", folder)
+
     def known_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [[features_of(w) for w in word_set(t.as_py())] for t in batch.column("text")]
@@ -130,6 +132,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Severity | None:
             yield pa.RecordBatch.from_arrays(columns, ["toxic", "marked", "features"])
 
     found = sample.mapInArrow(known_features, "toxic int, marked int, features array<int>").collect()
+    total = np.bincount([r["toxic"] for r in found], minlength=2)
     grades = np.array([min(GRADES - 1, max(1, r["marked"])) if r["toxic"] else 0 for r in found])
     weights, thresholds = fit_ordinal([r["features"] for r in found], grades, len(number))
     # The sample has more toxic documents than the labels; the thresholds make up for it.
