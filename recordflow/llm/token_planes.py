@@ -117,7 +117,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, bits: bool = F
     """Encode every text of ``docs`` and write the ids to ``path`` in ascending order of ``doc_id``.
 
     An end id follows each document; null and empty texts have nothing else.  Rows without an id come first; rows
-    that repeat an id are ordered by text.  Each part is a range of ids, written by one task as it reads.
+    that share an id, or have none, are ordered by a hash of their text.  Each part is a range of this order, written
+    by one task as it reads.
     """
     docs.sparkSession.sparkContext.addFile(tokenizer_file)
     name = os.path.basename(tokenizer_file)
@@ -145,7 +146,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, bits: bool = F
         if doc_ids:
             yield chunk()
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    place = ["doc_id", F.xxhash64("text")]
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*place).sortWithinPartitions(*place)
     ordered.mapInArrow(chunks, CHUNKS).write.option("compression", "none").parquet(path)
 
 
