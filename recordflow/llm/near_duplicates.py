@@ -5,9 +5,11 @@
    Two signatures agree in a coordinate with the probability of their weighted Jaccard similarity.
 2. Copies (texts with the same shingles) are put together and represented by one document.
 3. Representatives whose signatures agree on a whole band share a bucket.  The members of a bucket
-   are compared with each other exactly, through one matrix product over their common shingles.  A
-   large bucket is cut into blocks, and each pair of blocks is a task's work of bounded size.
+   are compared with each other exactly, through one matrix product over their common shingles.
 4. The links found make the groups (connected components).
+5. A large bucket is cut into parts of bounded size, and at first each part is compared only with itself and one other.
+   That links nearly all members of a group of near copies, however large.  Members that are still outside
+   their bucket's main group are then compared with the whole bucket, so no link is lost.
 """
 
 from __future__ import annotations
@@ -176,6 +178,44 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found()
 
 
+def _first_blocks(members: DataFrame) -> DataFrame:
+    """The blocks in which each part of a bucket meets the bucket's first part."""
+    return members.groupBy("doc_id").agg(
+        F.flatten(F.collect_list(F.expr("""transform(
+            if(part = 0, sequence(least(1, parts - 1), parts - 1), array(part)), x -> xxhash64(band, x))"""))).alias("blocks")
+    )
+
+
+def _open_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The blocks in which documents outside their bucket's main group meet the whole bucket."""
+    grouped = (
+        members.where("parts > 1")
+        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    )
+    cost = F.sum(F.col("size") + DOC_COST)
+    others = (
+        grouped.groupBy("band", "component").agg(cost.alias("cost"))
+        .groupBy("band").agg(F.max(F.struct("cost", "component")).alias("main"), F.sum("cost").alias("all"))
+        .where("all > main.cost")
+        .select("band", "main.component", F.ceil((F.col("all") - F.col("main.cost")) / BLOCK).cast("int").alias("rests"))
+        .withColumnRenamed("component", "main")
+    )
+    rest = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.col("rests")).cast("int")
+    return grouped.join(others, "band").withColumn("rest", rest).groupBy("doc_id").agg(
+        F.array_distinct(F.flatten(F.collect_list(F.expr("""concat(
+            transform(sequence(0, rests - 1), x -> xxhash64(band, x, part)),
+            if(component = main, array(), transform(sequence(0, parts - 1), x -> xxhash64(band, rest, x))))""")))).alias("blocks")
+    )
+
+
+def _compared(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Links between documents that share one of the ``blocks`` in ``wanted``."""
+    sets = texts.join(wanted, "doc_id").mapInArrow(_shingle_sets, "doc_id long, shingles binary, blocks array<long>")
+    blocks = sets.select(F.explode("blocks").alias("block"), "doc_id", "shingles")
+    return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_links, "a long, b long")
+
+
 def _grouped(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` (of the text as it stands) and ``class_id`` for every row of ``docs``."""
     spark = docs.sparkSession
@@ -205,17 +245,11 @@ def _grouped(docs: DataFrame) -> DataFrame:
         .select("band", F.ceil(F.col("cost") / BLOCK).cast("int").alias("parts"))
     )
     part = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.col("parts")).cast("int")
-    wanted = (
-        banded.join(buckets, "band")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("band", "parts", part.alias("part"))).alias("buckets"))
-        .select("doc_id", F.expr("""flatten(transform(buckets, x -> transform(sequence(0, x.parts - 1), y ->
-            xxhash64(x.band, least(x.part, y), greatest(x.part, y)))))""").alias("blocks"))
-    )
-    sets = texts.join(wanted, "doc_id").mapInArrow(_shingle_sets, "doc_id long, shingles binary, blocks array<long>")
-    blocks = sets.select(F.explode("blocks").alias("block"), "doc_id", "shingles")
-    links = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_links, "a long, b long")
-    groups = connected_components(links)
+    members = materialize(banded.join(buckets, "band").withColumn("part", part), "members", folder)
+    groups = connected_components(_compared(texts, _first_blocks(members)))
+    still_open = materialize(_open_blocks(members, groups), "open", folder)
+    if not still_open.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").union(_compared(texts, still_open)))
 
     # A group's result goes to each part of its copies first, and from there to the documents.
     classes = copies.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
