@@ -10,7 +10,7 @@ from recordflow.operators.render import json_document
 from recordflow.plans.feeds import ALL_CHECKED_LINES_SQL, GRADES, STUDENTS
 from recordflow.plans.history import class_runs
 from recordflow.plans.load import open_store, settle_all, write_settled
-from recordflow.plans.validation import valid_grades_of_all_deliveries
+from recordflow.plans.validation import grades_apart_from_pupils, pupils_of_all_deliveries
 from recordflow.sources.tables import SchoolTables
 
 # The day of the year on which certificates are printed (month, day).
@@ -26,15 +26,20 @@ def grades_on_certificate_day(spark: SparkSession, root: str, printed: tuple[int
     ``printed`` is a month and day of the year in which the school year ends.
     """
     tables = SchoolTables(spark, root)
-    columns = [*GRADES.key, "grade", "graded_on"]
-    given = tables["stored_grades"].select(*columns).union(valid_grades_of_all_deliveries(tables).select(*columns))
     month, day = printed
     printed_on = F.date_add(F.make_date(F.year("ends_on"), F.lit(month), F.lit(1)), day - 1).alias("printed_on")
-    dated = given.join(tables["year_dict"].select("school_year", printed_on), "school_year")
-    latest = F.struct("graded_on", "grade")
-    found = dated.groupBy(*GRADES.key, "printed_on").agg(
-        F.max(F.when(F.col("graded_on") <= F.col("printed_on"), latest)).alias("then"), F.max(latest).alias("final")
-    )
+    years = tables["year_dict"].select("school_year", printed_on)
+    key = [*GRADES.key, "printed_on"]
+
+    def latest(given: DataFrame) -> DataFrame:
+        grade = F.struct("graded_on", "grade")
+        return given.join(years, "school_year").groupBy(*key).agg(
+            F.max(F.when(F.col("graded_on") <= F.col("printed_on"), grade)).alias("then"), F.max(grade).alias("final")
+        )
+
+    # Pupils are looked up once a grade's lines have become one row, so an id on very many lines is no burden.
+    delivered = latest(grades_apart_from_pupils(tables)).join(pupils_of_all_deliveries(tables), "student_id", "left_semi")
+    found = latest(tables["stored_grades"]).union(delivered).groupBy(*key).agg(F.max("then").alias("then"), F.max("final").alias("final"))
     return found.where("then is not null").select(
         *GRADES.key, "printed_on", "then.grade", "then.graded_on", F.col("final.grade").alias("final_grade")
     )
