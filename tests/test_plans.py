@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import re
+
+import pytest
 from helpers import plan_text
-from recordflow.plans import documents, load, reports, validation
+from recordflow.plans import certificates, documents, load, reports, validation
 from recordflow.plans.feeds import GRADES
 from recordflow.plans.load import open_store
+from recordflow.sources.tables import SchoolTables
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -48,6 +53,34 @@ def test_survivors_are_combined_before_the_shuffle(spark, small):
     assert "hashpartitioning(batch_id" in plan
 
 
+@pytest.fixture()
+def no_broadcast(spark):
+    """Joins as they are between large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lines_are_split_in_generated_code(spark, small):
+    plan = plan_text(validation.read_text_records(spark, small), "simple")
+    generators = [line for line in plan.splitlines() if "Generate inline" in line]
+    assert generators and not any("split(" in line for line in generators)
+
+
+def test_pupils_of_certificate_grades_are_looked_up_after_their_lines_are_combined(spark, small, no_broadcast):
+    plan = plan_text(certificates.grades_on_certificate_day(spark, small), "simple")
+    assert "LeftSemi" in plan
+    assert not re.search(r"hashpartitioning\(student_id#\d+L, __hash", plan)
+
+
+def test_duplicates_are_marked_where_the_pupil_lookup_left_the_lines(spark, small, tmp_path, no_broadcast):
+    _, grades = validation.checked_both(SchoolTables(spark, small), folder=str(tmp_path))
+    plan = plan_text(validation.with_duplicates(grades, GRADES), "simple")
+    above_lookup = plan[plan.index("Window"):].split("SortMergeJoin")[0]
+    assert "Exchange" not in above_lookup
+    assert os.listdir(tmp_path) == ["checked_students"]
+
+
 def test_explicit_hot_pupil_split_keeps_results(spark, small):
     import oracle
 
@@ -92,3 +125,8 @@ def test_documents_do_not_depend_on_partitioning(spark, small):
         assert len(results[0]) > 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_quarantine_writes_grade_lines_only_once(spark, small, tmp_path):
+    reports.rejected_line_report(spark, small, str(tmp_path))
+    assert os.listdir(tmp_path / "_work") == ["checked_students"]
