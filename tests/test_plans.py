@@ -130,3 +130,10 @@ def test_documents_do_not_depend_on_partitioning(spark, small):
 def test_quarantine_writes_grade_lines_only_once(spark, small, tmp_path):
     reports.rejected_line_report(spark, small, str(tmp_path))
     assert os.listdir(tmp_path / "_work") == ["checked_students"]
+
+
+def test_error_summary_moves_no_raw_text(spark, small, no_broadcast):
+    plan = plan_text(reports.error_summary(spark, small))
+    assert "checked_grades" not in plan
+    moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert moved and not any("raw_line" in columns for columns in moved)
