@@ -7,9 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import PLAN_DICTS, lines, write_tables
+from helpers import PLAN_DICTS, lines, plan_text, write_tables
+from recordflow.functions.joins import AT, dealt, dealt_copies
+from recordflow.plans import load
 from recordflow.plans.feeds import GRADES, STUDENTS
 from recordflow.plans.load import load_all_batches, load_delivery, load_every_delivery, open_store, run_load
+from recordflow.sinks.tables import materialize
 from recordflow.sources.tables import SchoolTables
 
 # Made-up deliveries: a pupil first sent after their grades (b1 -> b3), a grade key
@@ -147,3 +150,27 @@ def test_number_of_jobs_does_not_depend_on_deliveries_that_lost_their_errors(spa
         jobs[count] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{group} sound"))
     spark.sparkContext.setJobGroup("", "")
     assert jobs[2] == jobs[9] > 0
+
+
+def test_grade_lines_move_once(spark, deliveries, tmp_path, monkeypatch):
+    """Lines are moved to their pupil, and not again by line to bring verdicts back."""
+    plans = {}
+
+    def keep_plan(df, name, folder=None):
+        plans[name] = plan_text(df, "simple")
+        return materialize(df, name, folder)
+
+    monkeypatch.setattr(load, "materialize", keep_plan)
+    load.settle_all(open_store(spark, deliveries, str(tmp_path / "moves")))
+    above_lines = plans["settled_grades"].split("Union")[0]
+    assert above_lines.count("Exchange") == above_lines.count(" Sort ") == 1
+    assert "hashpartitioning(line_id" not in plans["settled_grades"]
+
+
+def test_lines_of_one_pupil_are_dealt_over_tasks(spark):
+    rows = spark.range(4000).select(F.lit(7).cast("long").alias("pupil"), (F.col("id") % 100).alias("subject"), "id")
+    moved = dealt(rows, "pupil", ["subject"], F.col("id"), 64).withColumn("task", F.spark_partition_id())
+    assert moved.select("task").distinct().count() > 2
+    assert moved.groupBy("subject").agg(F.countDistinct("task").alias("n")).where("n > 1").count() == 0
+    known = spark.createDataFrame([(7, True)], "pupil long, known boolean")
+    assert moved.join(dealt_copies(known, "pupil", 64), [AT, "pupil"]).count() == 4000
