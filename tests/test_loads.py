@@ -12,6 +12,7 @@ from recordflow.functions.joins import AT, dealt, dealt_copies
 from recordflow.plans import load
 from recordflow.plans.feeds import GRADES, STUDENTS
 from recordflow.plans.load import load_all_batches, load_delivery, load_every_delivery, open_store, run_load
+from recordflow.plans.validation import checked_both, checked_grades, with_duplicates
 from recordflow.sinks.tables import materialize
 from recordflow.sources.tables import SchoolTables
 
@@ -174,3 +175,11 @@ def test_lines_of_one_pupil_are_dealt_over_tasks(spark):
     assert moved.groupBy("subject").agg(F.countDistinct("task").alias("n")).where("n > 1").count() == 0
     known = spark.createDataFrame([(7, True)], "pupil long, known boolean")
     assert moved.join(dealt_copies(known, "pupil", 64), [AT, "pupil"]).count() == 4000
+
+
+def test_error_reports_move_grade_lines_once(spark, deliveries, tmp_path):
+    """One move brings lines to stored and delivered pupils and to their duplicates, and errors are those of the plain check."""
+    tables = SchoolTables(spark, deliveries)
+    _, grades = checked_both(tables, folder=str(tmp_path / "work"))
+    assert plan_text(with_duplicates(grades, GRADES), "simple").split("Union")[0].count("Exchange") == 1
+    assert _rows(grades, ["line_id", "errors"]) == _rows(checked_grades(tables), ["line_id", "errors"])
