@@ -89,10 +89,25 @@ def fit_ordinal(rows: list[list[int]], grades: np.ndarray, words: int, steps: in
     return x[:words], x[words] + np.concatenate([[0], np.cumsum(gaps)])
 
 
+def labelled_words(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``toxic`` and the distinct ``words`` of each document that ``known`` has a label for.
+
+    A text's words are much shorter than the text, so these are moved to the labels.  They needn't be sorted there, as a
+    task's labels fit in a hash table.
+    """
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = pa.array([b" ".join(word_set(t.as_py())) for t in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), sets], ["doc_id", "words"])
+
+    sets = docs.select("doc_id", "text").mapInArrow(words, "doc_id long, words binary")
+    return sets.join(known.hint("shuffle_hash"), "doc_id").select("toxic", "words")
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Severity | None:
     """The model learned from documents whose ``labels`` row has ``toxic`` 0 or 1; None if either kind is missing."""
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
+    labelled = docs.select("doc_id").join(known, "doc_id")
     there = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(there) < 2:
         return None
@@ -100,15 +115,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> Severity | None:
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[bytes, list[int]] = {}
-            for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text"), strict=True):
-                for f in {f for w in word_set(text.as_py()) for f in features_of(w)}:
+            for toxic, words in zip(batch.column("toxic").to_pylist(), batch.column("words"), strict=True):
+                for f in {f for w in words.as_py().split() for f in features_of(w)}:
                     found.setdefault(f, [0, 0])[toxic] += 1
             columns = [pa.array([v[k] for v in found.values()], pa.int64()) for k in (1, 0)]
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), *columns], ["feature", "toxic", "clean"])
 
     toxic, clean = F.col("toxic") / there[1], F.col("clean") / there[0]
     chosen = (
-        labelled.select("toxic", "text").mapInArrow(counts, "feature binary, toxic long, clean long")
+        labelled_words(docs, known).mapInArrow(counts, "feature binary, toxic long, clean long")
         .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.col("toxic") >= LEAST_DOCS)
         .select("feature", (toxic / (clean + 1 / there[0])).alias("lift"), (toxic - 2 * clean).alias("gain"))
@@ -118,7 +133,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Severity | None:
     markers = {bytes(r["feature"]) for r in chosen if r["lift"] >= MARKER_LIFT}
 
     folder = new_run_dir(docs.sparkSession, "severity")
-    those = labelled.select("doc_id", "toxic").distinct()
+    those = labelled.distinct()
     picked = [those.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id")).limit(SAMPLE) for k in (0, 1)]
     picked = materialize(picked[0].union(picked[1]), "picked", folder)
     sample = materialize(docs.select("doc_id", "text").join(picked, "doc_id").select("toxic", "text"), "sample", folder)
