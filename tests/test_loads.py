@@ -175,6 +175,8 @@ def test_lines_of_one_pupil_are_dealt_over_tasks(spark):
     assert moved.groupBy("subject").agg(F.countDistinct("task").alias("n")).where("n > 1").count() == 0
     known = spark.createDataFrame([(7, True)], "pupil long, known boolean")
     assert moved.join(dealt_copies(known, "pupil", 64), [AT, "pupil"]).count() == 4000
+    # A place is named by a small number, which compresses well; only rows without a pupil need more.
+    assert moved.where("pupil is not null").select(AT).distinct().count() <= 8
 
 
 def test_error_reports_move_grade_lines_once(spark, deliveries, tmp_path):
