@@ -27,9 +27,10 @@ def decoded(line: Column, encoding: str) -> Column:
     if encoding.lower().replace("-", "") == "utf8":
         return line
     high = bytes(range(128, 256))
-    return F.translate(
-        F.decode(line.cast("binary"), "ISO-8859-1"), high.decode("latin-1"), high.decode(encoding, "replace")
-    )
+    latin = F.decode(line.cast("binary"), "ISO-8859-1")
+    # Most lines are plain ASCII and stay as they are, which their length tells much faster than a look at each character.
+    plain = F.octet_length(latin) == F.octet_length(line)
+    return F.when(plain, latin).otherwise(F.translate(latin, high.decode("latin-1"), high.decode(encoding, "replace")))
 
 
 def read_delivery_files(

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+from helpers import plan_text
+from pyspark.sql import functions as F
+
 from recordflow.plans.feeds import STUDENTS, parse_lines
-from recordflow.sources.text import read_delivery_files
+from recordflow.sources.text import decoded, read_delivery_files
 
 
 def test_text_files_round_trip(spark, tmp_path):
@@ -29,3 +32,12 @@ def test_text_files_round_trip(spark, tmp_path):
         (2, ["2", "Lee; Sam", "1A", "2010-07-21"], False),
         (4, ["4", "Short Line"], True),
     ]
+
+
+def test_plain_lines_of_a_code_page_are_not_translated(spark, tmp_path):
+    # Made-up lines, with letters of the code page and without.
+    texts = ["1;Zofia Żak;1A", "2;Lee;1A", "", "łąka €\x7f"]
+    (tmp_path / "lines.txt").write_bytes("\n".join(texts).encode("cp1250"))
+    lines = spark.read.text(str(tmp_path / "lines.txt")).select(decoded(F.col("value"), "windows-1250").alias("line"))
+    assert [r.line for r in lines.collect()] == texts
+    assert "CASE WHEN (octet_length" in plan_text(lines, "simple")
