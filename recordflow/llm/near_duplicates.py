@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators.components import connected_components
-from recordflow.llm.rows import without_rows
+from recordflow.llm.rows import with_likely_ids, without_rows
 from recordflow.llm.words import hashed_words, mix, shingles, slices
 from recordflow.session import new_run_dir
 from recordflow.sinks.tables import materialize
@@ -210,8 +210,9 @@ def _open_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _compared(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Links between documents that share one of the ``blocks`` in ``wanted``."""
-    sets = texts.join(wanted, "doc_id").mapInArrow(_shingle_sets, "doc_id long, shingles binary, blocks array<long>")
+    """Links between documents that share one of the ``blocks`` in ``wanted``, a written table."""
+    texts = with_likely_ids(texts, wanted).join(wanted, "doc_id")
+    sets = texts.mapInArrow(_shingle_sets, "doc_id long, shingles binary, blocks array<long>")
     blocks = sets.select(F.explode("blocks").alias("block"), "doc_id", "shingles")
     return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_links, "a long, b long")
 
@@ -246,7 +247,8 @@ def _grouped(docs: DataFrame) -> DataFrame:
     )
     part = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.col("parts")).cast("int")
     members = materialize(banded.join(buckets, "band").withColumn("part", part), "members", folder)
-    groups = connected_components(_compared(texts, _first_blocks(members)))
+    first = materialize(_first_blocks(members), "first", folder)
+    groups = connected_components(_compared(texts, first))
     still_open = materialize(_open_blocks(members, groups), "open", folder)
     if not still_open.isEmpty():
         groups = connected_components(groups.toDF("a", "b").union(_compared(texts, still_open)))
